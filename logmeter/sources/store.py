@@ -70,9 +70,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 class Store:
     """Paths and typed readers/writers of one store root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batched: bool = False):
+        """``batched`` stores (streaming) keep facts, rejects and file statistics
+        under the id of the micro-batch that wrote them, so a replayed batch
+        replaces exactly its own rows."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.batched = batched
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -81,29 +85,60 @@ class Store:
         return exists(self.spark, self.path(name))
 
     # facts and rejects -------------------------------------------------
-    def write_facts(self, facts: DataFrame, replace_dates: bool = False) -> None:
+    def write_facts(self, facts: DataFrame, replace_dates: bool = False,
+                    batch_id: int | None = None) -> None:
         """Facts partitioned by log_date. Sorting by date inside each task
         keeps one open file per task instead of one per date; no task ever
         holds a whole day. ``replace_dates`` rewrites only the dates present
-        in ``facts``; otherwise the table is replaced."""
-        (facts.select(*FACT_SCHEMA.fieldNames())
+        in ``facts``; otherwise the table is replaced. In a batched store the
+        rows go under (log_date, batch_id) and replace only that batch's."""
+        cols = list(FACT_SCHEMA.fieldNames())
+        parts = ["log_date"]
+        dynamic = replace_dates
+        if self.batched:
+            facts = facts.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            cols.append("batch_id")
+            parts.append("batch_id")
+            dynamic = True
+        (facts.select(*cols)
          .sortWithinPartitions("log_date", "file_name", "line_number")
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic" if replace_dates else "static")
-         .partitionBy("log_date").parquet(self.path("facts")))
+         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+         .partitionBy(*parts).parquet(self.path("facts")))
 
-    def facts(self) -> DataFrame:
-        if not self.has("facts"):
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.path("facts"))
-
-    def write_rejects(self, rejects: DataFrame, mode: str = "overwrite") -> None:
-        rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode(mode).parquet(self.path("rejects"))
-
-    def rejects(self) -> DataFrame:
-        if not self.has("rejects"):
-            return self.spark.createDataFrame([], REJECT_SCHEMA)
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.path("rejects"))
+    def _read(self, name: str, schema: StructType, with_batch: bool) -> DataFrame:
+        if self.batched:
+            schema = StructType(list(schema.fields) + [StructField("batch_id", L, True)])
+        if not self.has(name):
+            df = self.spark.createDataFrame([], schema)
+        else:
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+        if self.batched and not with_batch:
+            df = df.drop("batch_id")
+        return df
+
+    def facts(self, with_batch: bool = False) -> DataFrame:
+        return self._read("facts", FACT_SCHEMA, with_batch)
+
+    def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
+        out = rejects.select(*REJECT_SCHEMA.fieldNames())
+        writer_parts = []
+        if self.batched:
+            out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            writer_parts = ["batch_id"]
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*writer_parts).parquet(self.path("rejects")))
+
+    def rejects(self, with_batch: bool = False) -> DataFrame:
+        return self._read("rejects", REJECT_SCHEMA, with_batch)
+
+    def write_file_stats(self, stats: DataFrame, batch_id: int) -> None:
+        (stats.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path("file_stats")))
+
+    def file_stats(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("file_stats"))
 
     # rollups -----------------------------------------------------------
     def write_rollup(self, name: str, rows: DataFrame, replace_periods: bool = False) -> None:

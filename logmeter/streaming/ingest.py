@@ -1,3 +1,164 @@
-def stream_import_logs(spark, d): raise NotImplementedError
-def streaming_rollups(spark, d): raise NotImplementedError
-def streaming_rule_reload(spark, d): raise NotImplementedError
+"""Streaming import: follow a folder of log lines and keep facts, rejects,
+rollups and the file manifest current.
+
+The work of each micro-batch runs in ``foreachBatch`` with the same batch
+operators as the bulk import:
+
+1. Service rules and tokens are re-read, so a changed rule applies to lines
+   of later batches only.
+2. Copies inside the batch are dropped, and so are lines already stored by
+   an earlier batch (anti join on the stored facts and rejects).
+3. Facts and rejects are written under the batch id, replacing that batch's
+   partitions: a replayed batch rewrites the same rows, so nothing is
+   counted twice after a failure or a restart.
+4. The periods touched by the batch's facts are recomputed from all stored
+   facts of those days, months and years (no lateness limit: a line dated
+   months back updates its old periods); recomputation, not addition, keeps
+   replays harmless.
+5. Per-file line statistics are written under the batch id and the
+   manifest is rebuilt from them, last.
+
+Watermarks and ``window()`` are not used: they would drop the late lines the
+rollups must count, and the calendar levels include months.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import logformat as lf
+from ..operators import facts as FX
+from ..operators.classify import load_rules
+from ..operators.tokens import resolve_tokens
+from ..plans import jobs
+from ..session import fresh_folder
+from ..sources.store import Store
+from ..sources.tables import LOG_LINES, read_table
+
+KEY = ["file_name", "line_number"]
+
+
+def log_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet log-line files (file_name, line_number, line) of a folder."""
+    reader = spark.readStream.schema(LOG_LINES).option("basePath", folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+
+
+def _new_lines(batch: DataFrame, store: Store, batch_id: int) -> DataFrame:
+    lines = batch.dropDuplicates(KEY)
+    earlier = F.col("batch_id") < batch_id
+    seen = (store.facts(with_batch=True).where(earlier).select(*KEY)
+            .unionByName(store.rejects(with_batch=True).where(earlier).select(*KEY)))
+    return lines.join(seen, KEY, "left_anti")
+
+
+class BatchImporter:
+    """The ``foreachBatch`` function of the streaming import."""
+
+    def __init__(self, store: Store, tables_dir: str, maintain_rollups: bool = False):
+        self.store = store
+        self.tables_dir = tables_dir
+        self.maintain_rollups = maintain_rollups
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store = self.store
+        rules = load_rules(read_table(spark, self.tables_dir, "services"))
+        tokens = read_table(spark, self.tables_dir, "tokens")
+        lines = _new_lines(batch, store, batch_id).checkpoint(eager=True)
+        outcomes = FX.line_outcomes(lines, rules, keep_line=True)
+        accepted = (outcomes.where(F.col("outcome") == "accepted")
+                    .withColumn("line_checksum", lf.line_checksum(F.col("line"))))
+        facts = (resolve_tokens(accepted.drop("line", "outcome", "reject_reason"), tokens)
+                 .withColumn("log_date", F.to_date("time_local")))
+        store.write_facts(facts, batch_id=batch_id)
+        rejects = outcomes.where(F.col("outcome") != "accepted").select(
+            "file_name", "line_number", "line", F.col("outcome").alias("reject_reason"))
+        store.write_rejects(rejects, batch_id=batch_id)
+        new_facts = store.facts(with_batch=True).where(F.col("batch_id") == batch_id)
+        if self.maintain_rollups:
+            days = sorted(r[0] for r in new_facts.select("log_date").distinct().collect())
+            endpoints = read_table(spark, self.tables_dir, "endpoints")
+            jobs.refresh_days(store, days, endpoints)
+        store.write_file_stats(_file_stats(lines, new_facts), batch_id)
+        store.write_manifest(_manifest_from_stats(store.file_stats()).checkpoint(eager=True))
+
+
+def _file_stats(lines: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """Per file, statistics of the batch's new lines (disjoint across batches)."""
+    per_file = (lines.groupBy("file_name")
+                .agg(F.count(F.lit(1)).alias("lines_read"),
+                     F.min("line_number").alias("first_line"),
+                     lf.line_checksum(F.min_by("line", "line_number")).alias("first_line_checksum"),
+                     F.max("line_number").alias("last_line"),
+                     lf.line_checksum(F.max_by("line", "line_number")).alias("last_read_line_checksum")))
+    accepted = (new_facts.groupBy("file_name")
+                .agg(F.count(F.lit(1)).alias("lines_valid"), F.min("time_local").alias("first_time"),
+                     F.max("time_local").alias("last_time")))
+    return per_file.join(accepted, "file_name", "left").fillna(0, ["lines_valid"])
+
+
+def _manifest_from_stats(stats: DataFrame) -> DataFrame:
+    return (stats.groupBy("file_name")
+            .agg(F.min_by("first_line_checksum", "first_line").alias("first_line_checksum"),
+                 F.max_by("last_read_line_checksum", "last_line").alias("last_read_line_checksum"),
+                 F.sum("lines_read").cast("bigint").alias("lines_read"),
+                 F.sum("lines_valid").cast("bigint").alias("lines_valid"),
+                 F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")))
+
+
+def stream_import(spark: SparkSession, source: DataFrame, tables_dir: str, store: Store,
+                  checkpoint: str, maintain_rollups: bool = False, catch_up: bool = True,
+                  available_now: bool = True, interval: str = "1 minute"):
+    """Start the streaming import of ``source`` (a streaming log-line frame).
+
+    ``catch_up`` False first marks the files already present as done (one
+    empty pass over them with the same checkpoint), so only later files are
+    imported. With ``available_now`` the query processes what is there and
+    stops (the call waits); otherwise it runs every ``interval`` and the
+    running query is returned.
+    """
+    if not catch_up:
+        seed = (source.writeStream.foreachBatch(lambda df, i: None)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        seed.awaitTermination()
+    writer = (source.writeStream.foreachBatch(BatchImporter(store, tables_dir, maintain_rollups))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=interval).start()
+
+
+def _run(spark: SparkSession, tables_dir: str, maintain_rollups: bool) -> Store:
+    folder = fresh_folder(spark, "stream")
+    store = Store(spark, f"{folder}/store", batched=True)
+    source = log_line_stream(spark, tables_dir, "log_lines.parque[t]")
+    stream_import(spark, source, tables_dir, store, f"{folder}/checkpoint", maintain_rollups)
+    return store
+
+
+def stream_import_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log-line table into facts and rejects; returns the stored facts."""
+    store = _run(spark, tables_dir, maintain_rollups=False)
+    return store.facts().select("file_name", "line_number", "time_local", "remote_addr", "service_id",
+                                "unit", "token_id", "body_bytes_sent", "log_date")
+
+
+def streaming_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log-line table while maintaining all rollups and the manifest;
+    returns the stored address rollup."""
+    return _run(spark, tables_dir, maintain_rollups=True).rollup("ip_rollup")
+
+
+def streaming_rule_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream with the service rules and tokens re-read at every batch; returns
+    each stored request with the batch that classified it."""
+    store = _run(spark, tables_dir, maintain_rollups=False)
+    return store.facts(with_batch=True).select("batch_id", "file_name", "line_number", "service_id",
+                                               "token_id")
