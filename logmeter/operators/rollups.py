@@ -59,14 +59,31 @@ def _finish(grouped: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return out.select(*columns)
 
 
-def ip_rollup_from_hourly(hourly: DataFrame, levels=LEVELS) -> DataFrame:
-    """The cube of (ip, service) per level and period, for all and for tokenless traffic."""
-    flagged = hourly.select(
-        "*", F.explode(F.when(F.col("token_id").isNull(), F.array(F.lit(True), F.lit(False)))
-                       .otherwise(F.array(F.lit(True)))).alias("token_used"))
+IP_GROUPS = {"ip_service": ("ip", "service_id"), "ip": ("ip",), "service": ("service_id",), "all": ()}
+
+
+def ip_rollup_from_hourly(hourly: DataFrame, levels=LEVELS, groups=tuple(IP_GROUPS),
+                          token_flags=(True, False)) -> DataFrame:
+    """The cube of (ip, service) per level and period, for all and for tokenless traffic.
+
+    ``levels``, ``groups`` and ``token_flags`` select a slice of the cube for
+    a report that needs only part of it (Catalyst cannot prune grouping
+    sets by itself); the defaults give the whole rollup.
+    """
+    flags = []
+    if True in token_flags:
+        flags.append(F.lit(True))
+    free = F.lit(False) if False in token_flags else None
+    if free is not None and flags:
+        flag_expr = F.when(F.col("token_id").isNull(), F.array(*flags, free)).otherwise(F.array(*flags))
+        flagged = hourly.select("*", F.explode(flag_expr).alias("token_used"))
+    elif free is not None:
+        flagged = hourly.where(F.col("token_id").isNull()).withColumn("token_used", free)
+    else:
+        flagged = hourly.withColumn("token_used", F.lit(True))
     leveled = _at_levels(flagged, levels)
     base = ["period_level", "period_start_date", "token_used"]
-    sets = [base + ["ip", "service_id"], base + ["ip"], base + ["service_id"], base]
+    sets = [base + list(IP_GROUPS[g]) for g in groups]
     grouped = leveled.groupingSets(sets, *base, "ip", "service_id").agg(*measure_sums())
     return _finish(grouped, IP_COLUMNS)
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.periods import LEVELS
+from ..functions.periods import LEVELS, period_label
 from ..operators import facts as FX
 from ..operators import files as FL
 from ..operators import rollups as R
@@ -21,14 +22,21 @@ from ..operators.classify import as_rules
 from ..sources.store import Store
 
 
-def build_rollups(store: Store, facts: DataFrame, endpoints: DataFrame) -> None:
-    """Write the address, endpoint and token rollups of ``facts`` (whole tables)."""
-    measures = facts.select(*FX.MEASURE_COLUMNS)
-    store.write_rollup("ip_rollup", R.ip_rollup(measures))
-    ip_hours = R.ip_hours_as_hourly(store.rollup("ip_rollup", level="hour"))
-    store.write_rollup("endpoint_rollup", R.endpoint_rollup(ip_hours, endpoints))
-    token_hourly = R.hourly_usage(measures.where(F.col("token_id").isNotNull()))
-    store.write_rollup("token_rollup", R.token_rollup(token_hourly))
+def build_rollups(store: Store, facts: DataFrame, endpoints: DataFrame, levels=LEVELS,
+                  replace_periods: bool = False) -> None:
+    """Write the address, endpoint and token rollups of ``facts``.
+
+    The hourly base is computed once and kept (memory, then disk) for the
+    three rollups; it is far smaller than the facts, and a lost block is
+    recomputed from its lineage.
+    """
+    hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_rollup("ip_rollup", R.ip_rollup_from_hourly(hourly, levels), replace_periods)
+        store.write_rollup("endpoint_rollup", R.endpoint_rollup(hourly, endpoints, levels), replace_periods)
+        store.write_rollup("token_rollup", R.token_rollup(hourly, levels), replace_periods)
+    finally:
+        hourly.unpersist()
 
 
 def bulk_import(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
@@ -67,21 +75,21 @@ def refresh_days(store: Store, days: list[dt.date], endpoints: DataFrame) -> Non
     """
     if not days:
         return
-    facts = store.facts().where(F.col("log_date").isin(days)).select(*FX.MEASURE_COLUMNS)
-    hourly = R.hourly_usage(facts)
-    store.write_rollup("ip_rollup", R.ip_rollup_from_hourly(hourly, ("hour", "day")), replace_periods=True)
-    ip_hours = R.ip_hours_as_hourly(store.rollup("ip_rollup", "hour", [d.isoformat() for d in days]))
-    store.write_rollup("endpoint_rollup", R.endpoint_rollup(ip_hours, endpoints, ("hour", "day")),
-                       replace_periods=True)
-    store.write_rollup("token_rollup", R.token_rollup(hourly, ("hour", "day")), replace_periods=True)
+    facts = store.facts().where(F.col("log_date").isin(days))
+    build_rollups(store, facts, endpoints, ("hour", "day"), replace_periods=True)
     owners = {"ip_rollup": ("ip", "service_id", "token_used"),
               "endpoint_rollup": ("endpoint_id", "service_id"),
               "token_rollup": ("token_id", "service_id")}
+    months = _months(days)
     for name, keys in owners.items():
-        months = R.coarsen(store.rollup(name, "day", _months(days)), keys, "day", "month")
-        store.write_rollup(name, months, replace_periods=True)
-        years = R.coarsen(store.rollup(name, "month", _years(days)), keys, "month", "year")
-        store.write_rollup(name, years, replace_periods=True)
+        fresh_months = R.coarsen(store.rollup(name, "day", months), keys, "day", "month")
+        fresh_months = fresh_months.select(*fresh_months.columns).checkpoint(eager=True)
+        other_months = store.rollup(name, "month", _years(days)).where(
+            ~F.date_format("period_start_date", "yyyy-MM").isin(months))
+        years = R.coarsen(fresh_months.unionByName(other_months.select(*fresh_months.columns)),
+                          keys, "month", "year")
+        out = fresh_months.unionByName(years.select(*fresh_months.columns)).checkpoint(eager=True)
+        store.write_rollup(name, out, replace_periods=True)
 
 
 def import_new_days(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
@@ -128,8 +136,10 @@ def backfill_endpoints(store: Store, new_endpoints: DataFrame) -> DataFrame:
     """
     ip_hours = R.ip_hours_as_hourly(store.rollup("ip_rollup", "hour"))
     added = R.endpoint_rollup(ip_hours, new_endpoints).checkpoint(eager=True)
-    touched = added.select("period_level", "period_start_date").distinct()
-    kept = store.rollup("endpoint_rollup").join(touched, ["period_level", "period_start_date"], "left_semi")
-    merged = kept.join(new_endpoints.select("endpoint_id"), "endpoint_id", "left_anti").unionByName(added)
-    store.write_rollup("endpoint_rollup", merged.checkpoint(eager=True), replace_periods=True)
+    label = period_label(F.col("period_level"), F.col("period_start_date"))
+    touched = added.select("period_level", label.alias("_part")).distinct()
+    stored = store.rollup("endpoint_rollup").withColumn("_part", label)
+    kept = (stored.join(touched, ["period_level", "_part"], "left_semi").drop("_part")
+            .join(new_endpoints.select("endpoint_id"), "endpoint_id", "left_anti"))
+    store.write_rollup("endpoint_rollup", kept.unionByName(added).checkpoint(eager=True), replace_periods=True)
     return added

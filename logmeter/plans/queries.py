@@ -55,14 +55,15 @@ class Context:
     def hourly(self) -> DataFrame:
         return R.hourly_usage(self.measures())
 
-    def ip_rollup(self) -> DataFrame:
-        return R.ip_rollup_from_hourly(self.hourly())
+    def ip_rollup(self, levels=R.LEVELS, groups=tuple(R.IP_GROUPS), token_flags=(True, False)) -> DataFrame:
+        """The address rollup, or only the slice a report reads."""
+        return R.ip_rollup_from_hourly(self.hourly(), levels, groups, token_flags)
 
-    def endpoint_rollup(self) -> DataFrame:
-        return R.endpoint_rollup(self.hourly(), self.t.endpoints)
+    def endpoint_rollup(self, levels=R.LEVELS) -> DataFrame:
+        return R.endpoint_rollup(self.hourly(), self.t.endpoints, levels)
 
-    def token_rollup(self) -> DataFrame:
-        return R.token_rollup(self.hourly())
+    def token_rollup(self, levels=R.LEVELS) -> DataFrame:
+        return R.token_rollup(self.hourly(), levels)
 
     def store(self, name: str) -> Store:
         return Store(self.spark, fresh_folder(self.spark, name))
@@ -220,7 +221,7 @@ def coarsen_day_to_month(spark, tables_dir):
 
 def verified_endpoint_usage(spark, tables_dir):
     c = Context(spark, tables_dir)
-    return RP.verified_endpoint_usage(c.endpoint_rollup(), c.t.endpoints)
+    return RP.verified_endpoint_usage(c.endpoint_rollup(("month",)), c.t.endpoints)
 
 
 def rollup_consistency_check(spark, tables_dir):
@@ -234,7 +235,8 @@ def rollup_consistency_check(spark, tables_dir):
 
 def usage_timeline(spark, tables_dir, periods=("2024", "2024-02", "2024-03-31")):
     c = Context(spark, tables_dir)
-    rollup = c.ip_rollup()
+    levels = tuple(sorted({RP.parse_period(p)[0] for p in periods}))
+    rollup = c.ip_rollup(levels, ("all",), (False,))
     out = None
     for p in periods:
         part = RP.usage_timeline(rollup, p)
@@ -244,26 +246,26 @@ def usage_timeline(spark, tables_dir, periods=("2024", "2024-02", "2024-03-31"))
 
 def user_usage_timelines(spark, tables_dir, month="2024-02"):
     c = Context(spark, tables_dir)
-    return RP.user_usage_timelines(c.endpoint_rollup(), c.t.endpoints, c.t.users, month)
+    return RP.user_usage_timelines(c.endpoint_rollup(("day",)), c.t.endpoints, c.t.users, month)
 
 
 def ip_usage_timeline(spark, tables_dir, month="2024-02"):
-    return RP.ip_usage_timeline(Context(spark, tables_dir).ip_rollup(), month)
+    return RP.ip_usage_timeline(Context(spark, tables_dir).ip_rollup(("day",), ("ip",), (False,)), month)
 
 
 def token_usage_timeline(spark, tables_dir, year="2024"):
     c = Context(spark, tables_dir)
-    return RP.token_usage_timeline(c.token_rollup(), c.t.tokens, year)
+    return RP.token_usage_timeline(c.token_rollup(("month",)), c.t.tokens, year)
 
 
 def endpoint_usage_timeline(spark, tables_dir, month="2024-02"):
     c = Context(spark, tables_dir)
-    return RP.endpoint_usage_timeline(c.endpoint_rollup(), c.t.endpoints, month)
+    return RP.endpoint_usage_timeline(c.endpoint_rollup(("day",)), c.t.endpoints, month)
 
 
 def trailing_service_counts(spark, tables_dir, date="2024-02-29", days=28):
     c = Context(spark, tables_dir)
-    return RP.trailing_service_counts(c.ip_rollup(), c.t.services, date, days)
+    return RP.trailing_service_counts(c.ip_rollup(("day",), ("service",), (True,)), c.t.services, date, days)
 
 
 def service_summary(spark, tables_dir, date="2024-02-29", days=28):
@@ -272,7 +274,7 @@ def service_summary(spark, tables_dir, date="2024-02-29", days=28):
 
 def user_dashboards(spark, tables_dir, date="2024-02-29", days=28):
     c = Context(spark, tables_dir)
-    return RP.user_dashboards(c.endpoint_rollup(), c.t.endpoints, c.t.services, date, days)
+    return RP.user_dashboards(c.endpoint_rollup(("day",)), c.t.endpoints, c.t.services, date, days)
 
 
 def daily_unique_clients(spark, tables_dir, first_day="2024-02-01", last_day="2024-02-29"):
@@ -295,11 +297,11 @@ def user_month_counts_by_day(spark, tables_dir, date="2024-02-15"):
 
 
 def ip_lifetime_totals(spark, tables_dir):
-    return RP.ip_lifetime_totals(Context(spark, tables_dir).ip_rollup())
+    return RP.ip_lifetime_totals(Context(spark, tables_dir).ip_rollup(("year",), ("ip", "all"), (False,)))
 
 
 def recent_ip_usage(spark, tables_dir, as_of=dt.datetime(2024, 4, 1)):
-    return RP.recent_ip_usage(Context(spark, tables_dir).ip_rollup(), as_of)
+    return RP.recent_ip_usage(Context(spark, tables_dir).ip_rollup(("month",), ("ip",), (False,)), as_of)
 
 
 def top_ips_by_units(spark, tables_dir, limit=20):
@@ -307,11 +309,13 @@ def top_ips_by_units(spark, tables_dir, limit=20):
 
 
 def heavy_ips_daily_long(spark, tables_dir, start="2024-01-01", end="2024-04-01", min_exist=20000):
-    return RP.heavy_ips_daily_long(Context(spark, tables_dir).ip_rollup(), start, end, min_exist)
+    rollup = Context(spark, tables_dir).ip_rollup(("day",), ("ip",), (False,))
+    return RP.heavy_ips_daily_long(rollup, start, end, min_exist)
 
 
 def heavy_ips_pivot(spark, tables_dir, start="2024-01-01", end="2024-04-01", min_exist=8000):
-    return RP.heavy_ips_pivot(Context(spark, tables_dir).ip_rollup(), start, end, "units", "month", min_exist)
+    rollup = Context(spark, tables_dir).ip_rollup(("month",), ("ip",), (False,))
+    return RP.heavy_ips_pivot(rollup, start, end, "units", "month", min_exist)
 
 
 def timeline_documents(spark, tables_dir, month="2024-02"):
@@ -320,12 +324,13 @@ def timeline_documents(spark, tables_dir, month="2024-02"):
 
 def timeline_table(spark, tables_dir, period="2024-02"):
     c = Context(spark, tables_dir)
-    return RP.timeline_table(c.ip_rollup(), c.t.services, period)
+    level = RP.parse_period(period)[0]
+    return RP.timeline_table(c.ip_rollup((level,), ("service", "all"), (False,)), c.t.services, period)
 
 
 def zero_filled_daily_usage(spark, tables_dir):
     c = Context(spark, tables_dir)
-    rollup = c.ip_rollup()
+    rollup = c.ip_rollup(("day",), ("service", "all"), (True,))
     span = (rollup.where((F.col("period_level") == "day") & F.col("ip").isNull() & F.col("service_id").isNull()
                          & F.col("token_used"))
             .agg(F.min("period_start_date"), F.max("period_start_date")).first())
@@ -342,7 +347,7 @@ def export_report_csv(spark, tables_dir, period="2024-02"):
 
 
 def export_rollup_tsv(spark, tables_dir):
-    rows = Context(spark, tables_dir).ip_rollup().where(F.col("period_level").isin("hour", "day"))
+    rows = Context(spark, tables_dir).ip_rollup(("hour", "day"))
     folder = fresh_folder(spark, "rollup-tsv")
     IO.dump_tsv(rows, folder)
     return IO.load_tsv(spark, folder, rows.schema)

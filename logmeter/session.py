@@ -36,6 +36,13 @@ def build_session(master: str | None = None, app_name: str = "logmeter",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master and master.startswith("local"):
+        # One machine: list partition folders on the driver instead of
+        # launching a listing job for every read of a partitioned table.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        # Small local inputs: let adaptive execution keep several tasks, so
+        # writes of many partition folders use all cores.
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
     spark = builder.getOrCreate()
     apply_defaults(spark)
     return spark

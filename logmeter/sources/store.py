@@ -59,9 +59,9 @@ MANIFEST_SCHEMA = _struct({"file_name": S, "first_line_checksum": S,
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` exists. A fixed schema avoids reading file footers."""
     try:
-        spark.read.parquet(path)
+        spark.read.schema("_probe int").parquet(path)
         return True
     except AnalysisException:
         return False
@@ -87,9 +87,10 @@ class Store:
     # facts and rejects -------------------------------------------------
     def write_facts(self, facts: DataFrame, replace_dates: bool = False,
                     batch_id: int | None = None) -> None:
-        """Facts partitioned by log_date. Sorting by date inside each task
-        keeps one open file per task instead of one per date; no task ever
-        holds a whole day. ``replace_dates`` rewrites only the dates present
+        """Facts partitioned by log_date. The rebalance hint clusters rows by
+        date, so the table has about one file per date instead of one per
+        task and date, and adaptive execution splits a large day over
+        several tasks (advisory partition size) instead of one. ``replace_dates`` rewrites only the dates present
         in ``facts``; otherwise the table is replaced. In a batched store the
         rows go under (log_date, batch_id) and replace only that batch's."""
         cols = list(FACT_SCHEMA.fieldNames())
@@ -101,6 +102,7 @@ class Store:
             parts.append("batch_id")
             dynamic = True
         (facts.select(*cols)
+         .hint("rebalance", "log_date")
          .sortWithinPartitions("log_date", "file_name", "line_number")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -146,13 +148,14 @@ class Store:
 
         With ``replace_periods`` only the partitions present in ``rows`` are
         rewritten (dynamic overwrite); otherwise the table is replaced.
-        Each period is written by one task, sorted by owner for Parquet
-        min/max statistics.
+        Rows are clustered by partition (rebalance: a large period is split
+        over several tasks by adaptive execution) and sorted by owner for
+        Parquet min/max statistics.
         """
         cols = ROLLUP_COLUMNS[name]
         out = rows.select(*cols).withColumn(
             "period", period_label(F.col("period_level"), F.col("period_start_date")))
-        (out.repartition("period_level", "period")
+        (out.hint("rebalance", "period_level", "period")
          .sortWithinPartitions("period_level", "period", ROLLUP_SORT[name])
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if replace_periods else "static")
