@@ -164,7 +164,7 @@ def apply_user_updates(users: DataFrame, updates: DataFrame) -> DataFrame:
         F.max(F.col("is_paying").isNotNull()).alias("_has_paying"),
         F.max("changed_at").alias("u_time"))
     j = users.select("user_id", "email", "first_name", "last_name", "organization", "note",
-                     "is_paying", "update_time").join(agg, "user_id", "full")
+                     "is_paying", "update_time", F.lit(True).alias("_stored")).join(agg, "user_id", "full")
 
     def pick(col, has=None):
         has = has if has is not None else F.col(f"u_{col}").isNotNull()
@@ -175,7 +175,8 @@ def apply_user_updates(users: DataFrame, updates: DataFrame) -> DataFrame:
         pick("last_name").alias("last_name"),
         pick("organization", F.coalesce("_has_org", F.lit(False))).alias("organization"),
         pick("note", F.coalesce("_has_note", F.lit(False))).alias("note"),
-        F.coalesce(pick("is_paying", F.coalesce("_has_paying", F.lit(False))), F.lit(False)).alias("is_paying"),
+        F.when(F.coalesce("_has_paying", F.lit(False)), F.col("u_is_paying"))
+         .when(F.col("_stored"), F.col("is_paying")).otherwise(F.lit(False)).alias("is_paying"),
         F.coalesce("u_time", "update_time").alias("update_time"))
 
 
