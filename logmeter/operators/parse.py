@@ -18,8 +18,15 @@ REJECT_REASONS = ("malformed", "status", "static", "no_service")
 
 
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_number); copies are identical, so any survives."""
-    return log_lines.dropDuplicates(["file_name", "line_number"])
+    """One row per (file_name, line_number).
+
+    Rows with the same file and line number are copies, identical in every
+    column, and every other column here is derived from the line itself; so
+    a distinct over all columns keeps exactly one row per key. It runs as a
+    hash aggregation, where dropping duplicate keys would sort every row
+    (``first`` over text columns has no hash-based form).
+    """
+    return log_lines.distinct()
 
 
 def unwrap_repeated(log_lines: DataFrame) -> DataFrame:
