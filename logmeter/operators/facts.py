@@ -52,7 +52,12 @@ def classified_requests(log_lines: DataFrame, services_or_rules) -> DataFrame:
 
 def accepted_requests(log_lines: DataFrame, services_or_rules, tokens: DataFrame) -> DataFrame:
     """The request fact table: one typed, classified, token-resolved row per accepted line."""
-    out = line_outcomes(log_lines, services_or_rules, keep_line=True).where(F.col("outcome") == "accepted")
+    return facts_from_outcomes(line_outcomes(log_lines, services_or_rules, keep_line=True), tokens)
+
+
+def facts_from_outcomes(outcomes: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Fact rows from ``line_outcomes(..., keep_line=True)`` rows."""
+    out = outcomes.where(F.col("outcome") == "accepted")
     out = out.withColumn("line_checksum", lf.line_checksum(F.col("line")))
     out = distinct_lines(out.drop("line", "outcome", "reject_reason"))
     out = resolve_tokens(out, tokens)

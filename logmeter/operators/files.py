@@ -31,13 +31,13 @@ def select_new_complete_days(log_lines: DataFrame, mark, today) -> DataFrame:
     """
     out = dated_lines(log_lines)
     date = F.col("log_date")
-    cond = date < F.lit(_as_date(today))
+    cond = date < F.lit(as_date(today))
     if mark is not None:
-        cond = cond & (date >= F.lit(_as_date(mark)))
+        cond = cond & (date >= F.lit(as_date(mark)))
     return out.where(cond).select("file_name", "line_number", "log_date")
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, str):

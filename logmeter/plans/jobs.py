@@ -103,14 +103,21 @@ def import_new_days(log_lines: DataFrame, services: DataFrame, tokens: DataFrame
     """
     rules = as_rules(services)
     mark = R.high_water_mark(store.rollup("ip_rollup", "day")).first()["first_day_to_import"]
-    selected = FL.select_new_complete_days(log_lines, mark, today)
-    wanted = log_lines.join(selected.select("file_name", "line_number"), ["file_name", "line_number"], "left_semi")
-    new_facts = FL.skip_stored_lines(FX.accepted_requests(wanted, rules, tokens), store.facts())
+    date = F.to_date("time_local")
+    window = date < F.lit(FL.as_date(today))
+    if mark is not None:
+        window = window & (date >= F.lit(FL.as_date(mark)))
+    # One parse of the log; only lines of the new days are kept (and
+    # checkpointed: they are a small slice and feed three steps).
+    outcomes = FX.line_outcomes(log_lines, rules, keep_line=True)
+    selected = outcomes.where((F.col("outcome") != "malformed") & window).checkpoint(eager=True)
+    new_facts = FL.skip_stored_lines(FX.facts_from_outcomes(selected, tokens), store.facts())
+    new_facts = new_facts.checkpoint(eager=True)
     days = sorted(r["log_date"] for r in new_facts.select("log_date").distinct().collect())
     if days:
         store.write_facts(new_facts, replace_dates=True)
         refresh_days(store, days, endpoints)
-        touched_files = wanted.select("file_name").distinct()
+        touched_files = selected.select("file_name").distinct()
         lines_of_files = log_lines.join(touched_files, "file_name", "left_semi")
         facts_of_files = store.facts().join(touched_files, "file_name", "left_semi")
         fresh = FX.file_manifest(lines_of_files, facts_of_files)
