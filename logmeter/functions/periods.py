@@ -78,3 +78,22 @@ def calendar(start: Column, end_exclusive: Column, level: str) -> Column:
     last = end_exclusive - step(level)
     return F.when(start < end_exclusive, F.sequence(start, last, step(level))).otherwise(
         F.array().cast("array<timestamp_ntz>"))
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime, date or ISO text.
+
+    Built from text: a Python datetime literal would pass through the
+    Python process's zone and the session zone on its way to a zone-free
+    value, and could shift when the two differ.
+    """
+    import datetime as dt
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

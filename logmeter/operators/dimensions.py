@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.periods import ntz_literal
+
 # Colour of a configured service rule whose hex colour does not parse (grey).
 DEFAULT_COLOR = 8421504
 
@@ -20,7 +22,7 @@ def price_list(pricing: DataFrame, services: DataFrame, users: DataFrame, as_of)
     it is in force at ``as_of`` (``valid_from < as_of < valid_till``, open end
     allowed). ``user_name`` is first and last name with NULL parts as empty
     text, so a default price reads ' '."""
-    a = F.lit(as_of).cast("timestamp_ntz")
+    a = ntz_literal(as_of)
     s = services.select("service_id", F.col("name").alias("service_name"))
     u = users.select("user_id", "first_name", "last_name")
     p = pricing.join(s, "service_id").join(u, "user_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.periods import check_level, period_end, period_start
+from ..functions.periods import check_level, ntz_literal, period_end, period_start
 from .facts import file_fingerprints
 from .parse import distinct_lines, parse_access_log
 
@@ -67,7 +67,7 @@ def log_file_order(log_lines: DataFrame, mark) -> DataFrame:
     w = Window.orderBy("first_time", "file_name")
     return firsts.select("file_name", "first_time",
                          F.row_number().over(w).cast("int").alias("position"),
-                         (F.col("first_time") < F.lit(mark)).alias("before_mark"))
+                         (F.col("first_time") < ntz_literal(mark)).alias("before_mark"))
 
 
 def files_on_hand(log_lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.periods import calendar, check_level, period_start, step
+from ..functions.periods import calendar, check_level, ntz_literal, period_start, step
 
 TIMELINE_MEASURES = ("requests", "units", "body_bytes_sent")
 _FROM_ROLLUP = {"requests": "cnt_requests", "units": "cnt_units", "body_bytes_sent": "cnt_body_bytes_sent"}
@@ -25,13 +25,9 @@ _FROM_ROLLUP = {"requests": "cnt_requests", "units": "cnt_units", "body_bytes_se
 
 def ts(value) -> Column:
     """A TIMESTAMP_NTZ literal from a date, datetime or ISO text."""
-    if isinstance(value, Column):
-        return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def parse_period(period: str) -> tuple[str, dt.datetime, dt.datetime]:

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from logmeter.functions.periods import ntz_literal
 from logmeter.operators import facts as FX
 from logmeter.operators import rollups as R
 from logmeter.operators.classify import load_rules
@@ -92,19 +93,19 @@ def test_refresh_touched_days_equals_full(spark, t, rules, full):
     store = new_store(spark)
     store.write_facts(FX.accepted_requests(t.log_lines, rules, t.tokens))
     jobs.build_rollups(store, store.facts().where(F.col("log_date") < F.lit(cut)), t.endpoints)
-    untouched = rows(store.rollup("ip_rollup").where(F.col("period_start_date") < F.lit(dt.datetime(2024, 1, 1))), R.IP_COLUMNS)
+    untouched = rows(store.rollup("ip_rollup").where(F.col("period_start_date") < ntz_literal(dt.datetime(2024, 1, 1))), R.IP_COLUMNS)
     days = sorted(r[0] for r in store.facts().where(F.col("log_date") >= F.lit(cut)).select("log_date").distinct().collect())
     jobs.refresh_days(store, days, t.endpoints)
     assert rows(store.rollup("ip_rollup"), R.IP_COLUMNS) == full["ip_rollup"]
     assert rows(store.rollup("endpoint_rollup"), R.ENDPOINT_COLUMNS) == full["endpoint_rollup"]
     assert rows(store.rollup("token_rollup"), R.TOKEN_COLUMNS) == full["token_rollup"]
-    assert rows(store.rollup("ip_rollup").where(F.col("period_start_date") < F.lit(dt.datetime(2024, 1, 1))), R.IP_COLUMNS) == untouched
+    assert rows(store.rollup("ip_rollup").where(F.col("period_start_date") < ntz_literal(dt.datetime(2024, 1, 1))), R.IP_COLUMNS) == untouched
 
 
 @pytest.mark.parametrize("split", [dt.datetime(2023, 12, 20), dt.datetime(2024, 2, 15, 13), dt.datetime(2024, 4, 1)])
 def test_merge_of_any_split_equals_whole(t, rules, full, split):
     m = FX.request_measures(t.log_lines, rules, t.tokens)
-    before = F.col("time_local") < F.lit(split)
+    before = F.col("time_local") < ntz_literal(split)
     merged = R.merge_rollup(R.ip_rollup(m.where(before)), R.ip_rollup(m.where(~before)))
     assert rows(merged, R.IP_COLUMNS) == full["ip_rollup"]
 
