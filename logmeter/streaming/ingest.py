@@ -7,7 +7,8 @@ operators as the bulk import:
 1. Service rules and tokens are re-read, so a changed rule applies to lines
    of later batches only.
 2. Copies inside the batch are dropped, and so are lines already stored by
-   an earlier batch (anti join on the stored facts and rejects).
+   an earlier batch (anti join on the stored facts of the batch's dates and
+   on the stored reject keys).
 3. Facts and rejects are written under the batch id, replacing that batch's
    partitions: a replayed batch rewrites the same rows, so nothing is
    counted twice after a failure or a restart.
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 from ..functions import logformat as lf
 from ..operators import facts as FX
 from ..operators.classify import load_rules
-from ..operators.tokens import resolve_tokens
 from ..plans import jobs
 from ..session import fresh_folder
 from ..sources.store import Store
@@ -48,12 +48,20 @@ def log_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _new_lines(batch: DataFrame, store: Store, batch_id: int) -> DataFrame:
-    lines = batch.dropDuplicates(KEY)
+def _unseen(outcomes: DataFrame, store: Store, batch_id: int) -> DataFrame:
+    """Drop lines that an earlier batch stored as a fact or a reject.
+
+    A line's date follows from its text, so a stored copy lies in one of the
+    batch's own dates: only those fact partitions are scanned. Rejects are
+    matched on their keys.
+    """
+    dates = [r[0] for r in outcomes.where(F.col("log_date").isNotNull())
+             .select("log_date").distinct().collect()]
     earlier = F.col("batch_id") < batch_id
-    seen = (store.facts(with_batch=True).where(earlier).select(*KEY)
-            .unionByName(store.rejects(with_batch=True).where(earlier).select(*KEY)))
-    return lines.join(seen, KEY, "left_anti")
+    prior_facts = (store.facts(with_batch=True).where(earlier & F.col("log_date").isin(dates))
+                   .select(*KEY).distinct())
+    prior_rejects = store.rejects(with_batch=True).where(earlier).select(*KEY).distinct()
+    return outcomes.join(prior_facts, KEY, "left_anti").join(prior_rejects, KEY, "left_anti")
 
 
 class BatchImporter:
@@ -69,12 +77,11 @@ class BatchImporter:
         store = self.store
         rules = load_rules(read_table(spark, self.tables_dir, "services"))
         tokens = read_table(spark, self.tables_dir, "tokens")
-        lines = _new_lines(batch, store, batch_id).checkpoint(eager=True)
-        outcomes = FX.line_outcomes(lines, rules, keep_line=True)
-        accepted = (outcomes.where(F.col("outcome") == "accepted")
-                    .withColumn("line_checksum", lf.line_checksum(F.col("line"))))
-        facts = (resolve_tokens(accepted.drop("line", "outcome", "reject_reason"), tokens)
-                 .withColumn("log_date", F.to_date("time_local")))
+        outcomes = (FX.line_outcomes(batch.distinct(), rules, keep_line=True)
+                    .withColumn("log_date", F.to_date("time_local")).checkpoint(eager=True))
+        outcomes = _unseen(outcomes, store, batch_id).checkpoint(eager=True)
+        lines = outcomes.select("file_name", "line_number", "line")
+        facts = FX.facts_from_outcomes(outcomes.drop("log_date"), tokens)
         store.write_facts(facts, batch_id=batch_id)
         rejects = outcomes.where(F.col("outcome") != "accepted").select(
             "file_name", "line_number", "line", F.col("outcome").alias("reject_reason"))

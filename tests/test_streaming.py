@@ -53,3 +53,39 @@ def test_stream_equals_batch_across_restart(spark, small_dir):
     BatchImporter(store, small_dir, maintain_rollups=True)(spark.read.parquet(f"{incoming}/part-2"), last)
     assert rows(store.rollup("ip_rollup"), R.IP_COLUMNS) == before
     assert rows(store.facts(), FACT_COLS) == rows(want, FACT_COLS)
+
+
+def test_changed_rule_applies_to_later_batches_only(spark, small_dir):
+    import shutil
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = f"{work}/tables"
+    shutil.copytree(small_dir, tables)
+    t = Tables(spark, tables)
+    lines = t.log_lines.cache()
+    first = lines.where(F.col("line_number") % 2 == 0)
+    second = lines.where(F.col("line_number") % 2 == 1)
+    incoming = f"{work}/incoming"
+    first.write.parquet(f"{incoming}/part-0")
+    store = Store(spark, f"{work}/store", batched=True)
+    ckpt = f"{work}/checkpoint"
+
+    def run():
+        stream_import(spark, log_line_stream(spark, incoming, "part-*/*.parquet"), tables, store, ckpt)
+
+    run()
+    before = rows(store.facts(), FACT_COLS)
+    # A new top rule claims every API request from now on.
+    # Rule 1 now claims every API request; lower ids win, so it hides the others.
+    changed = spark.createDataFrame(
+        [(r.service_id, r.name, r"^/api/" if r.service_id == 1 else r.prefix, r.description, r.color, r.create_time)
+         for r in t.services.collect()], t.services.schema)
+    changed.write.mode("overwrite").parquet(f"{work}/services-new")
+    spark.read.parquet(f"{work}/services-new").write.mode("overwrite").parquet(f"{tables}/services.parquet")
+    second.write.parquet(f"{incoming}/part-1")
+    run()
+    assert rows(store.facts(with_batch=True).where(F.col("batch_id") == 0), FACT_COLS) == before
+    later = store.facts(with_batch=True).where(F.col("batch_id") == 1)
+    expected_later = FX.accepted_requests(second, spark.read.parquet(f"{tables}/services.parquet"), t.tokens)
+    assert rows(later, FACT_COLS) == rows(expected_later, FACT_COLS)
+    old_rules = FX.accepted_requests(second, spark.read.parquet(f"{small_dir}/services.parquet"), t.tokens)
+    assert rows(later, FACT_COLS) != rows(old_rules, FACT_COLS)
