@@ -99,14 +99,24 @@ def reject_reason_counts(log_lines: DataFrame, services_or_rules) -> DataFrame:
 
 
 def file_fingerprints(log_lines: DataFrame) -> DataFrame:
-    """Per file: distinct lines and checksums of its first and last line."""
-    return (log_lines.groupBy("file_name")
-            .agg(F.count_distinct("line_number").alias("lines"),
-                 F.min_by("line", "line_number").alias("_first"),
-                 F.max_by("line", "line_number").alias("_last"))
-            .select("file_name", "lines",
-                    lf.line_checksum(F.col("_first")).alias("first_line_checksum"),
-                    lf.line_checksum(F.col("_last")).alias("last_read_line_checksum")))
+    """Per file: distinct lines and checksums of its first and last line.
+
+    The line-number bounds come from a hash aggregation on numbers only;
+    the two boundary lines of each file are then picked out by a join with
+    that per-file table, so no aggregation ever buffers line text.
+    """
+    bounds = (log_lines.groupBy("file_name")
+              .agg(F.count_distinct("line_number").alias("lines"),
+                   F.min("line_number").alias("_lo"), F.max("line_number").alias("_hi")))
+    edges = (log_lines.join(bounds.select("file_name", "_lo", "_hi"), "file_name")
+             .where((F.col("line_number") == F.col("_lo")) | (F.col("line_number") == F.col("_hi")))
+             .select("file_name", "line_number", "_lo", "_hi",
+                     lf.line_checksum(F.col("line")).alias("_md5")).distinct())
+    sums = (edges.groupBy("file_name")
+            .agg(F.max(F.when(F.col("line_number") == F.col("_lo"), F.col("_md5"))).alias("first_line_checksum"),
+                 F.max(F.when(F.col("line_number") == F.col("_hi"), F.col("_md5"))).alias("last_read_line_checksum")))
+    return bounds.join(sums, "file_name").select("file_name", "lines", "first_line_checksum",
+                                                 "last_read_line_checksum")
 
 
 def fingerprint_lines(log_lines: DataFrame) -> DataFrame:
