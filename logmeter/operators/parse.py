@@ -32,7 +32,7 @@ def distinct_lines(log_lines: DataFrame) -> DataFrame:
 def unwrap_repeated(log_lines: DataFrame) -> DataFrame:
     """Strip syslog's 'message repeated N times: [ X]' wrapper, one row per line.
 
-    The inner request is one request: ``repeat_count`` is kept for reference
+    The inner request is one request: ``repeat_count`` is kept as information
     and never multiplies any count.
     """
     line = F.col("line")
