@@ -409,3 +409,9 @@ def user_directory(spark, tables_dir):
 def user_endpoints_and_tokens(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return D.user_endpoints_and_tokens(t.users, t.endpoints, t.tokens)
+
+
+def invalid_service_rules(spark, tables_dir):
+    """Service rules whose pattern does not compile (they never match)."""
+    from ..operators.classify import invalid_rules
+    return invalid_rules(Tables(spark, tables_dir).services)
