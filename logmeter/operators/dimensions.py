@@ -252,3 +252,47 @@ def constraint_violations(users: DataFrame, endpoints: DataFrame, tokens: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def upsert_dimension(current: DataFrame, changes: DataFrame, key: str, as_of,
+                     optional: tuple[str, ...] = (), lower: tuple[str, ...] = ("email",)) -> DataFrame:
+    """Apply a table of inserts and updates to a dimension (prices, endpoints,
+    tokens, manifest flags, ...).
+
+    ``changes`` has the key and any subset of the columns; NULL means
+    unchanged. Text in ``lower`` columns is trimmed and lower-cased; empty
+    text in ``optional`` columns clears them. Several changes of one key
+    apply in row order of ``changed_at`` when present, else the last one
+    read wins per column. Changed and inserted rows get ``update_time`` =
+    ``as_of`` when the table has that column.
+    """
+    stamp = ntz_literal(as_of)
+    cols = [c for c in current.columns if c != key]
+    change_cols = [c for c in changes.columns if c in cols]
+    order = F.col("changed_at") if "changed_at" in changes.columns else F.monotonically_increasing_id()
+
+    def normal(c):
+        v = F.col(c)
+        if c in lower:
+            v = F.lower(F.trim(v))
+        return v
+
+    prepared = changes.select(key, order.alias("_order"), *[
+        x for c in change_cols for x in (normal(c).alias(c), F.col(c).isNotNull().alias(f"_set_{c}"))])
+    agg = prepared.groupBy(key).agg(*[
+        x for c in change_cols for x in (
+            F.max_by(F.col(c), F.when(F.col(f"_set_{c}"), F.col("_order"))).alias(f"_new_{c}"),
+            F.max(F.col(f"_set_{c}")).alias(f"_has_{c}"))])
+    j = current.withColumn("_stored", F.lit(True)).join(agg.withColumn("_changed", F.lit(True)), key, "full")
+    out = []
+    for c in cols:
+        if c in change_cols:
+            new = F.col(f"_new_{c}")
+            if c in optional:
+                new = F.when(new != "", new)
+            out.append(F.when(F.coalesce(F.col(f"_has_{c}"), F.lit(False)), new).otherwise(F.col(c)).alias(c))
+        elif c == "update_time":
+            out.append(F.when(F.col("_changed").isNotNull(), stamp).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(key, *out)

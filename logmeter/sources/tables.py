@@ -72,3 +72,14 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.dir, name)
         raise AttributeError(name)
+
+
+def load_dimension(spark: SparkSession, tables_dir: str, name: str, **keys) -> DataFrame:
+    """Read a dimension table and keep the rows whose columns equal ``keys``,
+    e.g. ``load_dimension(spark, d, "endpoints", user_id=7)`` lists a user's
+    endpoints. The filters reach the Parquet scan."""
+    from pyspark.sql import functions as F
+    df = read_table(spark, tables_dir, name)
+    for col, value in keys.items():
+        df = df.where(F.col(col).isNull() if value is None else F.col(col) == value)
+    return df

@@ -144,3 +144,21 @@ def test_seed_services_rules(spark):
     got = [tuple(r) for r in D.seed_services(services, config).orderBy("service_id").collect()]
     assert got == [(5, "new", "^/new", "d", 16711680), (6, "New", "^/new2", None, 2748),
                    (7, " pad ", "^/p", None, D.DEFAULT_COLOR), (8, "big", "^/b", None, D.DEFAULT_COLOR)]
+
+
+def test_upsert_dimension(spark, small_dir):
+    from logmeter.sources.tables import load_dimension
+    endpoints = Tables(spark, small_dir).endpoints
+    first = endpoints.orderBy("endpoint_id").first()
+    # Made-up changes for the test: one update, one insert.
+    changes = spark.createDataFrame(
+        [(first.endpoint_id, None, "renamed", None, False), (99999, 1, "new-one", "198.51.100.7", True)],
+        "endpoint_id bigint, user_id bigint, name string, ip string, is_active boolean")
+    out = D.upsert_dimension(endpoints, changes, "endpoint_id", "2024-05-01")
+    got = {r.endpoint_id: r for r in out.collect()}
+    assert got[first.endpoint_id].name == "renamed" and got[first.endpoint_id].ip == first.ip
+    assert got[first.endpoint_id].is_active is False
+    assert got[99999].ip == "198.51.100.7" and got[99999].start_date is None
+    assert len(got) == endpoints.count() + 1
+    mine = load_dimension(spark, small_dir, "endpoints", user_id=first.user_id).collect()
+    assert mine and all(r.user_id == first.user_id for r in mine)
