@@ -46,8 +46,18 @@ def scan_logs(spark: SparkSession, paths) -> DataFrame:
     raw = (spark.read.option("lineSep", "\n").text(paths)
            .select(F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_id"),
                    F.col("value").alias("line")))
+    return number_split_lines(raw)
+
+
+def number_split_lines(raw: DataFrame) -> DataFrame:
+    """Number (file_name, _block, line) rows of a text read, 1-based per file.
+
+    Rows of one split arrive in file order and contiguously, so a row's
+    number is its offset inside its split plus the line count of the file's
+    earlier splits.
+    """
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_name", "_block", "_first",

@@ -33,6 +33,7 @@ from ..operators import facts as FX
 from ..operators.classify import load_rules
 from ..plans import jobs
 from ..session import fresh_folder
+from ..sources.logs import number_split_lines
 from ..sources.store import Store
 from ..sources.tables import LOG_LINES, read_table
 
@@ -48,6 +49,18 @@ def log_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
+def text_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream raw UTF-8 access-log files of a folder (closed files; growing
+    files are resumed by batch rescans). Each file arrives whole in one
+    micro-batch, where its lines are numbered."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(F.col("_metadata.file_name").alias("file_name"),
+                                      F.col("_metadata.file_block_start").alias("_block"),
+                                      F.col("value").alias("line"))
+
+
 def _unseen(outcomes: DataFrame, store: Store, batch_id: int) -> DataFrame:
     """Drop lines that an earlier batch stored as a fact or a reject.
 
@@ -77,6 +90,8 @@ class BatchImporter:
         store = self.store
         rules = load_rules(read_table(spark, self.tables_dir, "services"))
         tokens = read_table(spark, self.tables_dir, "tokens")
+        if "_block" in batch.columns:
+            batch = number_split_lines(batch)
         outcomes = (FX.line_outcomes(batch.distinct(), rules, keep_line=True)
                     .withColumn("log_date", F.to_date("time_local")).checkpoint(eager=True))
         outcomes = _unseen(outcomes, store, batch_id).checkpoint(eager=True)

@@ -89,3 +89,26 @@ def test_changed_rule_applies_to_later_batches_only(spark, small_dir):
     assert rows(later, FACT_COLS) == rows(expected_later, FACT_COLS)
     old_rules = FX.accepted_requests(second, spark.read.parquet(f"{small_dir}/services.parquet"), t.tokens)
     assert rows(later, FACT_COLS) != rows(old_rules, FACT_COLS)
+
+
+def test_text_folder_stream_equals_batch_scan(spark, small_dir):
+    import os
+    from logmeter.sources.logs import scan_logs
+    from logmeter.streaming.ingest import text_log_stream
+    t = Tables(spark, small_dir)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    incoming = f"{work}/logs"
+    os.makedirs(incoming)
+    by_file = {}
+    for r in t.log_lines.dropDuplicates(["file_name", "line_number"]).collect():
+        by_file.setdefault(r.file_name, []).append((r.line_number, r.line))
+    for name, rows_ in sorted(by_file.items())[:12]:
+        with open(os.path.join(incoming, name), "w", encoding="utf-8", newline="") as fh:
+            for _, line in sorted(rows_):
+                fh.write(line + "\n")
+    store = Store(spark, f"{work}/store", batched=True)
+    stream_import(spark, text_log_stream(spark, incoming, max_files_per_trigger=5), small_dir, store,
+                  f"{work}/checkpoint")
+    want = FX.accepted_requests(scan_logs(spark, incoming), t.services, t.tokens)
+    assert rows(store.facts(), FACT_COLS) == rows(want, FACT_COLS)
+    assert store.facts(with_batch=True).select("batch_id").distinct().count() == 3
