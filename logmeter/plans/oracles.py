@@ -16,4 +16,10 @@ def names() -> list[str]:
 
 
 def sql(name: str) -> str:
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    """The statement of ``name``; ``{{other}}`` inserts another statement as a subquery."""
+    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    for other in names():
+        token = "{{" + other + "}}"
+        if token in text:
+            text = text.replace(token, sql(other))
+    return text

@@ -9,7 +9,8 @@ import pytest
 
 from logmeter.plans import oracles, queries
 
-TABLES = ("log_lines", "services", "users", "endpoints", "tokens", "pricing", "user_logs", "import_manifest")
+TABLES = ("log_lines", "services", "users", "endpoints", "tokens", "pricing", "user_logs", "import_manifest",
+          "service_config")
 
 
 def norm(v):
