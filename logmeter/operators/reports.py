@@ -423,23 +423,31 @@ def heavy_ips_pivot(ip_rollup: DataFrame, start, end, measure: str = "units", le
 
 
 def timeline_documents(timeline: DataFrame, key: str, period: str) -> DataFrame:
-    """One JSON document per key: measure -> year -> month -> {total: [...]}.
+    """One JSON document per key: measure -> year [-> month [-> day]] -> {total: [...]}.
 
-    ``timeline`` holds a month's daily series per key (as from
-    ``user_usage_timelines``); entries are {"cnt", "interval"} in day order.
+    Nesting goes as deep as the period: 'YYYY' nests its months under the
+    year, 'YYYY-MM' its days under year and month, 'YYYY-MM-DD' its hours
+    under year, month and day. ``timeline`` holds the period's series per
+    key (as from ``user_usage_timelines``); entries are {"cnt", "interval"}
+    in time order, zeros included.
     """
     level, start, _ = parse_period(period)
-    if level != "day":
-        raise ValueError("timeline documents nest a month's days; pass 'YYYY-MM'")
-    year, month = start.strftime("%Y"), start.strftime("%m")
-    day_text = F.date_format("interval", "yyyy-MM-dd")
+    path = {"month": [start.strftime("%Y")],
+            "day": [start.strftime("%Y"), start.strftime("%m")],
+            "hour": [start.strftime("%Y"), start.strftime("%m"), start.strftime("%d")]}[level]
+    fmt = {"month": "yyyy-MM", "day": "yyyy-MM-dd", "hour": "yyyy-MM-dd'T'HH"}[level]
+    label = F.date_format("interval", fmt)
     grouped = timeline.groupBy(key).agg(*[
-        F.array_sort(F.collect_list(F.struct(day_text.alias("interval"), F.col(m).alias("cnt")))).alias(m)
+        F.array_sort(F.collect_list(F.struct(F.col("interval").alias("_t"), label.alias("interval"),
+                                             F.col(m).alias("cnt")))).alias(m)
         for m in TIMELINE_MEASURES])
 
     def nest(m: str) -> Column:
         entries = F.transform(F.col(m), lambda e: F.struct(e["cnt"].alias("cnt"), e["interval"].alias("interval")))
-        return F.create_map(F.lit(year), F.create_map(F.lit(month), F.struct(entries.alias("total"))))
+        node = F.struct(entries.alias("total"))
+        for part in reversed(path):
+            node = F.create_map(F.lit(part), node)
+        return node
 
     doc = F.struct(*[nest(m).alias(m) for m in TIMELINE_MEASURES])
     return grouped.select(key, F.to_json(doc).alias("doc"))

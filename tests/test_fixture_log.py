@@ -121,3 +121,17 @@ def test_price_checks(spark, fx):
            D.constraint_violations(users_full, endpoints, tokens, services, pricing, empty).collect()}
     assert ("pricing", "valid_interval", "5") in bad and ("pricing", "positive_unit", "5") in bad
     assert ("endpoints", "foreign_key", "3") in bad and ("tokens", "foreign_key", "2") in bad
+
+
+@pytest.mark.parametrize("period,path,count", [("2024", ["2024"], 12), ("2024-02", ["2024", "02"], 29),
+                                               ("2024-02-01", ["2024", "02", "01"], 24)])
+def test_timeline_documents_nest_as_deep_as_the_period(fx, period, path, count):
+    import json
+    series = RP.usage_timeline(_ip(fx), period, tokens_incl=True).withColumn("scope", F.lit("all"))
+    doc = json.loads(RP.timeline_documents(series, "scope", period).first().doc)
+    node = doc["requests"]
+    for part in path:
+        node = node[part]
+    total = node["total"]
+    assert len(total) == count and [e["interval"] for e in total] == sorted(e["interval"] for e in total)
+    assert sum(e["cnt"] for e in total) == {"2024": 11, "2024-02": 9, "2024-02-01": 6}[period]

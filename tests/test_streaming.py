@@ -112,3 +112,21 @@ def test_text_folder_stream_equals_batch_scan(spark, small_dir):
     want = FX.accepted_requests(scan_logs(spark, incoming), t.services, t.tokens)
     assert rows(store.facts(), FACT_COLS) == rows(want, FACT_COLS)
     assert store.facts(with_batch=True).select("batch_id").distinct().count() == 3
+
+
+def test_without_catch_up_only_later_files_are_imported(spark, small_dir):
+    t = Tables(spark, small_dir)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    incoming = f"{work}/incoming"
+    old = t.log_lines.where(F.col("line_number") % 2 == 0)
+    new = t.log_lines.where(F.col("line_number") % 2 == 1)
+    old.write.parquet(f"{incoming}/part-0")
+    store = Store(spark, f"{work}/store", batched=True)
+    ckpt = f"{work}/checkpoint"
+    stream_import(spark, log_line_stream(spark, incoming, "part-*/*.parquet"), small_dir, store, ckpt,
+                  catch_up=False)
+    assert store.facts().count() == 0
+    new.write.parquet(f"{incoming}/part-1")
+    stream_import(spark, log_line_stream(spark, incoming, "part-*/*.parquet"), small_dir, store, ckpt)
+    want = FX.accepted_requests(new, t.services, t.tokens)
+    assert rows(store.facts(), FACT_COLS) == rows(want, FACT_COLS)
