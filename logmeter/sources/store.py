@@ -110,24 +110,30 @@ class Store:
 
     def _read(self, name: str, schema: StructType, with_batch: bool) -> DataFrame:
         if self.batched:
-            schema = StructType(list(schema.fields) + [StructField("batch_id", L, True)])
+            extra = [StructField("log_date", DateType(), True)] if name == "rejects" else []
+            schema = StructType(list(schema.fields) + extra + [StructField("batch_id", L, True)])
         if not self.has(name):
             df = self.spark.createDataFrame([], schema)
         else:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         if self.batched and not with_batch:
             df = df.drop("batch_id")
+            if name == "rejects":
+                df = df.drop("log_date")
         return df
 
     def facts(self, with_batch: bool = False) -> DataFrame:
         return self._read("facts", FACT_SCHEMA, with_batch)
 
     def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
-        out = rejects.select(*REJECT_SCHEMA.fieldNames())
+        """Rejected lines. In a batched store they go under (log_date,
+        batch_id), ``log_date`` being the line's own date (NULL for
+        malformed lines), so lookups of earlier rejects prune to dates."""
+        out = rejects.select(*REJECT_SCHEMA.fieldNames(), *(["log_date"] if self.batched else []))
         writer_parts = []
         if self.batched:
             out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            writer_parts = ["batch_id"]
+            writer_parts = ["log_date", "batch_id"]
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*writer_parts).parquet(self.path("rejects")))
 

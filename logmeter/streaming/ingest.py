@@ -7,8 +7,8 @@ operators as the bulk import:
 1. Service rules and tokens are re-read, so a changed rule applies to lines
    of later batches only.
 2. Copies inside the batch are dropped, and so are lines already stored by
-   an earlier batch (anti join on the stored facts of the batch's dates and
-   on the stored reject keys).
+   an earlier batch (anti join on the stored facts and rejects of the
+   batch's dates).
 3. Facts and rejects are written under the batch id, replacing that batch's
    partitions: a replayed batch rewrites the same rows, so nothing is
    counted twice after a failure or a restart.
@@ -65,15 +65,17 @@ def _unseen(outcomes: DataFrame, store: Store, batch_id: int) -> DataFrame:
     """Drop lines that an earlier batch stored as a fact or a reject.
 
     A line's date follows from its text, so a stored copy lies in one of the
-    batch's own dates: only those fact partitions are scanned. Rejects are
-    matched on their keys.
+    batch's own dates: only those fact and reject partitions are scanned
+    (plus the rejects without a date, the malformed lines).
     """
     dates = [r[0] for r in outcomes.where(F.col("log_date").isNotNull())
              .select("log_date").distinct().collect()]
     earlier = F.col("batch_id") < batch_id
     prior_facts = (store.facts(with_batch=True).where(earlier & F.col("log_date").isin(dates))
                    .select(*KEY).distinct())
-    prior_rejects = store.rejects(with_batch=True).where(earlier).select(*KEY).distinct()
+    prior_rejects = (store.rejects(with_batch=True)
+                     .where(earlier & (F.col("log_date").isin(dates) | F.col("log_date").isNull()))
+                     .select(*KEY).distinct())
     return outcomes.join(prior_facts, KEY, "left_anti").join(prior_rejects, KEY, "left_anti")
 
 
@@ -99,7 +101,7 @@ class BatchImporter:
         facts = FX.facts_from_outcomes(outcomes.drop("log_date"), tokens)
         store.write_facts(facts, batch_id=batch_id)
         rejects = outcomes.where(F.col("outcome") != "accepted").select(
-            "file_name", "line_number", "line", F.col("outcome").alias("reject_reason"))
+            "file_name", "line_number", "line", F.col("outcome").alias("reject_reason"), "log_date")
         store.write_rejects(rejects, batch_id=batch_id)
         new_facts = store.facts(with_batch=True).where(F.col("batch_id") == batch_id)
         if self.maintain_rollups:
