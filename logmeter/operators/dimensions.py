@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.periods import ntz_literal
+from ..functions.periods import ntz_literal, period_start
 
 # Colour of a configured service rule whose hex colour does not parse (grey).
 DEFAULT_COLOR = 8421504
@@ -35,19 +35,39 @@ def price_list(pricing: DataFrame, services: DataFrame, users: DataFrame, as_of)
 def price_conflicts(pricing: DataFrame) -> DataFrame:
     """Pairs of prices of one service and user (NULL user = default, matching
     only defaults) whose [valid_from, valid_till) ranges overlap. Touching
-    ranges do not conflict; an empty or inverted range covers nothing."""
+    ranges do not conflict; an empty or inverted range covers nothing.
+
+    A range join by month buckets: each price is repeated for the months
+    its range covers and pairs are compared only inside a shared month, so
+    successive prices of one service and user are not compared pairwise.
+    Two overlapping ranges share the month of their first common instant,
+    and an open range needs buckets only up to the latest start in the
+    table, because every overlap with it begins by then.
+    """
     p = pricing.where(F.col("valid_till").isNull() | (F.col("valid_till") > F.col("valid_from")))
-    a = p.select(*[F.col(c).alias(f"a_{c}") for c in ("pricing_id", "service_id", "user_id", "valid_from", "valid_till")])
-    b = p.select(*[F.col(c).alias(f"b_{c}") for c in ("pricing_id", "service_id", "user_id", "valid_from", "valid_till")])
+    latest = p.agg(F.max("valid_from")).first()[0]
+    if latest is None:
+        return p.select(F.col("pricing_id").alias("pricing_id_a"), F.col("pricing_id").alias("pricing_id_b"),
+                        "service_id", "user_id").limit(0)
+    month = F.expr("INTERVAL 1 MONTH")
+    first = period_start(F.col("valid_from"), "month")
+    last_instant = F.coalesce(F.col("valid_till") - F.expr("INTERVAL 1 MICROSECOND"), ntz_literal(latest))
+    last = period_start(F.greatest(last_instant, F.col("valid_from")), "month")
+    cols = ("pricing_id", "service_id", "user_id", "valid_from", "valid_till")
+    buckets = p.select(*cols, F.coalesce("user_id", F.lit(-1)).alias("_u"),
+                       F.col("user_id").isNull().alias("_default"),
+                       F.explode(F.sequence(first, last, month)).alias("_m"))
+    a = buckets.select(*[F.col(c).alias(f"a_{c}") for c in cols + ("_u", "_default", "_m")])
+    b = buckets.select(*[F.col(c).alias(f"b_{c}") for c in cols + ("_u", "_default", "_m")])
     overlap = ((F.col("a_valid_till").isNull() | (F.col("b_valid_from") < F.col("a_valid_till")))
                & (F.col("b_valid_till").isNull() | (F.col("a_valid_from") < F.col("b_valid_till"))))
-    cond = ((F.col("a_service_id") == F.col("b_service_id"))
-            & F.col("a_user_id").eqNullSafe(F.col("b_user_id"))
+    cond = ((F.col("a_service_id") == F.col("b_service_id")) & (F.col("a__u") == F.col("b__u"))
+            & (F.col("a__default") == F.col("b__default")) & (F.col("a__m") == F.col("b__m"))
             & (F.col("a_pricing_id") < F.col("b_pricing_id")) & overlap)
     return a.join(b, cond).select(F.col("a_pricing_id").alias("pricing_id_a"),
                                   F.col("b_pricing_id").alias("pricing_id_b"),
                                   F.col("a_service_id").alias("service_id"),
-                                  F.col("a_user_id").alias("user_id"))
+                                  F.col("a_user_id").alias("user_id")).distinct()
 
 
 def split_prices(pricing: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

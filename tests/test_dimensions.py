@@ -162,3 +162,20 @@ def test_upsert_dimension(spark, small_dir):
     assert len(got) == endpoints.count() + 1
     mine = load_dimension(spark, small_dir, "endpoints", user_id=first.user_id).collect()
     assert mine and all(r.user_id == first.user_id for r in mine)
+
+
+def test_price_conflicts_against_all_pairs(spark, tables):
+    rows_ = [r.asDict() for r in tables.pricing.collect()]
+
+    def covers(r):
+        return r["valid_till"] is None or r["valid_till"] > r["valid_from"]
+
+    def overlap(a, b):
+        return ((a["valid_till"] is None or b["valid_from"] < a["valid_till"])
+                and (b["valid_till"] is None or a["valid_from"] < b["valid_till"]))
+
+    want = sorted((a["pricing_id"], b["pricing_id"]) for a in rows_ for b in rows_
+                  if a["pricing_id"] < b["pricing_id"] and a["service_id"] == b["service_id"]
+                  and a["user_id"] == b["user_id"] and covers(a) and covers(b) and overlap(a, b))
+    got = sorted((r.pricing_id_a, r.pricing_id_b) for r in D.price_conflicts(tables.pricing).collect())
+    assert got == want
