@@ -225,10 +225,14 @@ def verified_endpoint_usage(spark, tables_dir):
 
 
 def rollup_consistency_check(spark, tables_dir):
+    """Each rollup is read by several checks, so each is materialized once
+    (reliable checkpoint) instead of being recomputed per check."""
     c = Context(spark, tables_dir)
-    hourly = c.hourly()
-    return Q.rollup_consistency(R.ip_rollup_from_hourly(hourly), R.endpoint_rollup(hourly, c.t.endpoints),
-                                R.token_rollup(hourly), c.t.endpoints)
+    hourly = c.hourly().checkpoint(eager=True)
+    ip = R.ip_rollup_from_hourly(hourly).checkpoint(eager=True)
+    ep = R.endpoint_rollup(hourly, c.t.endpoints).checkpoint(eager=True)
+    tk = R.token_rollup(hourly).checkpoint(eager=True)
+    return Q.rollup_consistency(ip, ep, tk, c.t.endpoints)
 
 
 # -- reports -------------------------------------------------------------------
