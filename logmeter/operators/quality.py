@@ -34,6 +34,8 @@ def _subtotal(df: DataFrame, keys: list[str], detail: str) -> DataFrame:
 
 
 def _level_sum(df: DataFrame, owner: list[str]) -> DataFrame:
+    """Day, month and year rows that differ from the sum of the rows one level
+    below in the same period and owner (NULL owners compare equal)."""
     bad = None
     for level, below in LEVEL_BELOW.items():
         up = _rename(df.where(F.col("period_level") == level), "t_")
@@ -52,6 +54,7 @@ def rollup_consistency(ip_rollup: DataFrame, endpoint_rollup: DataFrame, token_r
     token_split, tokenless_le_all and endpoint_hours."""
     base = ["period_level", "period_start_date", "token_used"]
     ip_sub = _subtotal(ip_rollup.where(F.col("ip").isNotNull()), base + ["ip"], "service_id")
+    # The all-services column is a key here; -1 stands for its NULL ("all").
     svc_sub = _subtotal(ip_rollup.withColumn("service_id", F.coalesce("service_id", F.lit(-1))),
                         base + ["service_id"], "ip")
     level = (_level_sum(ip_rollup, ["ip", "service_id", "token_used"])
