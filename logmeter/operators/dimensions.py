@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.periods import ntz_literal, period_start
+from .ranking import positions
 
 # Colour of a configured service rule whose hex colour does not parse (grey).
 DEFAULT_COLOR = 8421504
@@ -135,9 +136,9 @@ def seed_services(services: DataFrame, config: DataFrame) -> DataFrame:
     first = fresh.groupBy("name").agg(F.min("position").alias("position"))
     fresh = fresh.join(first, ["name", "position"])
     top = services.agg(F.max("service_id")).first()[0] or 0
-    order = Window.orderBy("position")
-    return fresh.select(
-        (F.lit(int(top)) + F.row_number().over(order)).cast("bigint").alias("service_id"),
+    ranked = positions(fresh, ["position"], "_rank")
+    return ranked.select(
+        (F.lit(int(top)) + F.col("_rank")).cast("bigint").alias("service_id"),
         "name", "prefix", "description", _hex_color(F.col("color_hex")).alias("color"))
 
 

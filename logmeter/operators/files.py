@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.periods import check_level, ntz_literal, period_end, period_start
 from .facts import file_fingerprints
 from .parse import distinct_lines, parse_access_log
+from .ranking import positions
 
 LINE_KEY = ["file_name", "line_number"]
 
@@ -57,16 +57,11 @@ def skip_stored_lines(incoming: DataFrame, stored_facts: DataFrame) -> DataFrame
 
 
 def log_file_order(log_lines: DataFrame, mark) -> DataFrame:
-    """Files ordered by the time of their lowest-numbered well-formed line.
-
-    One row per file (a small table), so the global rank runs on per-file
-    rows only.
-    """
+    """Files ordered by the time of their lowest-numbered well-formed line."""
     firsts = (dated_lines(log_lines).groupBy("file_name")
               .agg(F.min_by("time_local", "line_number").alias("first_time")))
-    w = Window.orderBy("first_time", "file_name")
-    return firsts.select("file_name", "first_time",
-                         F.row_number().over(w).cast("int").alias("position"),
+    ranked = positions(firsts, ["first_time", "file_name"])
+    return ranked.select("file_name", "first_time", "position",
                          (F.col("first_time") < ntz_literal(mark)).alias("before_mark"))
 
 
