@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmeter.llm import bpe, decontaminate, simhash, tokencount, tokenstore, toxicity, urlfilter
+from logmeter.llm import (
+    bpe,
+    decontaminate,
+    extract,
+    licenses,
+    simhash,
+    tokencount,
+    tokenstore,
+    topk,
+    toxicity,
+    urlfilter,
+)
 from logmeter.session import fresh_folder, shared_root
 
 END_ID = 2  # closes every document in a token store
@@ -109,3 +120,26 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Block or allow every page by its URL: by rule where one fits, else by the trees learnt from them."""
     shared_root(spark)
     return urlfilter.judge(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without what surrounds the article."""
+    return extract.extract(table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth embedding, in fixed point."""
+    rows = table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), topk.scaled(F.col("embedding"), 256).alias("vector"))
+    found = topk.highest_products(rows.where(F.col("id") % 50 == 0), rows, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and how fully its best notice is there."""
+    found = F.col("found")
+    return (table(spark, tables_dir, "documents").select("doc_id", licenses.scan_licenses("text").alias("found"))
+            .select("doc_id", F.size(found).alias("n_notices"),
+                    F.array_sort(F.array_distinct(found["license"])).alias("licenses"),
+                    F.coalesce(F.array_max(found["coverage"]), F.lit(0.0)).alias("coverage"), found.alias("notices")))
