@@ -1,6 +1,6 @@
 """Vectorised splitting of texts into pre-tokens, and keys for their distinct strings.
 
-Texts are handled in chunks of about a million characters. A chunk is one
+Texts are handled in chunks of about two million characters. A chunk is one
 array of code points, so that splitting, hashing and expanding run in numpy;
 only strings not seen before reach Python code.
 """
@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 21
 LONG_PIECE = 256  # longer pieces are keyed by XXH64 of their text
 MEMO_ENTRIES = 400_000
 BREAK, LETTER, NUMBER, SPACE, OTHER = range(5)
@@ -27,8 +27,9 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 def _char_classes() -> np.ndarray:
     """The class of every code point: letter, number, white space or other."""
     kinds = {"L": LETTER, "N": NUMBER, "Z": SPACE}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)),
-                        np.uint8, 0x110000)
+    table = np.full(0x110000, OTHER, np.uint8)
+    assigned = 0x40000  # no letters, numbers or white space from here on
+    table[:assigned] = [kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(assigned)]
     table[[9, 10, 11, 12, 13, 0x85]] = SPACE
     return table
 
@@ -140,7 +141,7 @@ class PieceMemo:
         for i in np.flatnonzero(ends - starts > LONG_PIECE):
             keys[i] = xxhash.xxh64_intdigest(joined[starts[i]:ends[i]])
         index, distinct = pd.factorize(keys)
-        found = [self.known.get(k) for k in distinct.tolist()]
+        found = list(map(self.known.get, distinct.tolist()))
         new = [i for i, x in enumerate(found) if x is None]
         if new:
             where = np.empty(len(distinct), np.int64)

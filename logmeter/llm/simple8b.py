@@ -4,7 +4,7 @@ The top four bits of a word are its selector. Selector ``s`` from 1 to 15
 holds ``COUNTS[s]`` values of ``60 // COUNTS[s]`` bits, lowest bits first.
 Selector 0 is an escape: the value needs over 60 bits and stands unpacked in
 a list of its own. Values are grouped in blocks of ``BLOCK``; a block starts
-a new word, and its last word may be padded.
+a new word.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ def _selectors(bits: np.ndarray, width: int) -> np.ndarray:
         while reach < COUNTS[selector]:
             np.maximum(widest, bits[:, reach:reach + width], out=widest)
             reach += 1
-        out[widest <= BITS[selector]] = selector
+        fits = widest <= BITS[selector]
+        if not fits.any():  # then no wider run does
+            break
+        out[fits] = selector
     return out
 
 
@@ -49,7 +52,7 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     width = BLOCK + 60  # the widest word that starts in a block ends within this
     places = np.arange(len(values)) + np.repeat(np.arange(len(sizes)) * width - (np.cumsum(sizes) - sizes), sizes)
-    grid, bits = np.zeros(len(sizes) * width, np.uint64), np.zeros(len(sizes) * width, np.uint8)
+    grid, bits = np.zeros(len(sizes) * width, np.uint64), np.full(len(sizes) * width, 64, np.uint8)
     grid[places], bits[places] = values, _bit_lengths(values)
     selectors = _selectors(bits.reshape(-1, width), BLOCK)
     rows, at, found = np.arange(len(sizes)), np.zeros(len(sizes), np.int64), []
@@ -72,15 +75,12 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return words, np.bincount(rows, minlength=len(sizes)), grid[places[chosen == 0]]
 
 
-def unpack(words: np.ndarray, block_words: np.ndarray, sizes: np.ndarray, escapes: np.ndarray) -> np.ndarray:
-    """The values of blocks, given each block's number of words and of values."""
+def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
+    """The values of any number of whole blocks."""
     selectors = (words >> np.uint64(60)).astype(np.int64)
     counts = COUNTS[selectors]
-    last = np.cumsum(block_words) - 1
-    held = np.add.reduceat(counts, last - block_words + 1) if len(words) else np.zeros(0, np.int64)
-    counts[last] -= held - sizes  # padding
     starts = np.cumsum(counts) - counts
-    out = np.zeros(int(sizes.sum()), np.uint64)
+    out = np.zeros(int(counts.sum()), np.uint64)
     for selector in np.unique(selectors):
         own = np.flatnonzero(selectors == selector)
         if selector == 0:
@@ -88,15 +88,5 @@ def unpack(words: np.ndarray, block_words: np.ndarray, sizes: np.ndarray, escape
             continue
         mask = np.uint64((1 << int(BITS[selector])) - 1)
         for k in range(COUNTS[selector]):
-            held_here = own[counts[own] > k]
-            out[starts[held_here] + k] = (words[held_here] >> np.uint64(k * BITS[selector])) & mask
+            out[starts[own] + k] = (words[own] >> np.uint64(k * BITS[selector])) & mask
     return out
-
-
-def block_sizes(lengths: np.ndarray) -> np.ndarray:
-    """The number of values in each block of lists with the given lengths."""
-    blocks = -(-lengths // BLOCK)
-    index = np.arange(int(blocks.sum())) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    return np.minimum(BLOCK, np.repeat(lengths, blocks) - index * BLOCK)
-
-

@@ -7,8 +7,8 @@ ids from file to file, and each holds one document:
   number of ids before the document in it;
 - ``doc_id`` and ``n_tokens``, the end id included;
 - ``words``: the packed 64-bit words, little-endian;
-- ``block_words``: the number of words of each block of ids, so that blocks
-  decode independently and at once;
+- ``block_words``: the number of words of each block of 256 ids, so that any
+  part of a document decodes by itself;
 - ``escapes``: values too large to pack, eight bytes each.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from tokenizers import Tokenizer
 
 from logmeter.llm import simple8b
 from logmeter.llm.pieces import PieceMemo, slices, text_chunks, texts_of
+from logmeter.llm.tokencount import byte_alphabet
 
 STORE_SCHEMA = ("shard int, position long, doc_id long, n_tokens long, "
                 "words binary, block_words array<int>, escapes binary")
@@ -41,12 +43,15 @@ class LibraryEncoder:
     def __init__(self, tokenizer_path: str):
         self.library = Tokenizer.from_file(tokenizer_path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.shown = dict(enumerate(byte_alphabet()))
         self.memo = PieceMemo(self._resolve, attach_space=True)
 
     def _resolve(self, _: np.ndarray, pieces: list[str]) -> list[bytes]:
-        encoding = self.library.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return slices(np.array(encoding.ids, "<u4"), np.cumsum(counts))
+        tokenize, raw = self.library.model.tokenize, [p.encode() for p in pieces]
+        shown = b"".join(raw).decode("latin-1").translate(self.shown)  # a printable character for each byte
+        ends = [0, *accumulate(map(len, raw))]
+        tokens = [tokenize(shown[a:b]) for a, b in pairwise(ends)]
+        return slices(np.array([t.id for piece in tokens for t in piece], "<u4"), np.cumsum([*map(len, tokens)]))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids up to each text's end."""
@@ -102,25 +107,22 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 
 @F.arrow_udf(BinaryType())
-def _unpacked(words: pa.Array, block_words: pa.Array, n_tokens: pa.Array, escapes: pa.Array) -> pa.Array:
-    lengths = n_tokens.to_numpy(zero_copy_only=False)
-    ids = simple8b.unpack(np.frombuffer(b"".join(words.to_pylist()), "<u8"),
-                          block_words.flatten().to_numpy().astype(np.int64), simple8b.block_sizes(lengths),
-                          np.frombuffer(b"".join(escapes.to_pylist()), "<u8"))
-    return pa.array(slices(ids.astype("<u4"), np.cumsum(lengths)), pa.binary())
+def _unpacked(words: pa.Array, n_tokens: pa.Array, escapes: pa.Array) -> pa.Array:
+    ids = simple8b.unpack(*(np.frombuffer(b"".join(c.to_pylist()), "<u8") for c in (words, escapes)))
+    return pa.array(slices(ids.astype("<u4"), np.cumsum(n_tokens.to_numpy(zero_copy_only=False))), pa.binary())
 
 
 def token_ids(store: DataFrame) -> Column:
     """The ids of each row of a store, as binary little-endian unsigned 32-bit integers."""
-    return _unpacked(store["words"], store["block_words"], store["n_tokens"], store["escapes"])
+    return _unpacked(store["words"], store["n_tokens"], store["escapes"])
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a store: ``doc_id``, ``start`` (ids before the document in the corpus), ``n_tokens``, ``token_ids``."""
     store = spark.read.schema(STORE_SCHEMA).parquet(path)
-    # One row per shard: the ids in all shards before it.
+    # One small row per shard, of which a store has as many as shuffle partitions: the ids in all shards before it.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = store.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return store.join(shards, "shard").select(
+    return store.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("offset") + F.col("position")).alias("start"), "n_tokens", token_ids(store).alias("token_ids"))
