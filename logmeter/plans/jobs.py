@@ -150,3 +150,42 @@ def backfill_endpoints(store: Store, new_endpoints: DataFrame) -> DataFrame:
             .join(new_endpoints.select("endpoint_id"), "endpoint_id", "left_anti"))
     store.write_rollup("endpoint_rollup", kept.unionByName(added).checkpoint(eager=True), replace_periods=True)
     return added
+
+
+def reclassify(log_lines: DataFrame, services: DataFrame, tokens: DataFrame, endpoints: DataFrame,
+               store: Store) -> DataFrame:
+    """Bring a store in line with corrected service rules, without importing its log again.
+
+    Stored requests are matched anew, and of the rejects those that no rule
+    claimed. Log lines are read only for requests that lose their service, as
+    rejects keep the raw text. Returns the lines whose service changed;
+    a second run finds none and writes nothing.
+    """
+    rules = as_rules(services)
+    keys = ["file_name", "line_number"]
+    facts, rejects = store.facts(), store.rejects()
+    moved = (facts.withColumn("_new", rules.match(F.col("request")))
+             .where(~F.col("service_id").eqNullSafe(F.col("_new"))).checkpoint(eager=True))
+    unclaimed = rejects.where(F.col("reject_reason") == "no_service").select(*keys, "line")
+    outcomes = FX.line_outcomes(unclaimed, rules, keep_line=True)
+    gained = FX.facts_from_outcomes(outcomes, tokens).checkpoint(eager=True)
+    old, new = F.col("service_id"), F.col("_new")
+    changes = moved.select(*keys, old.alias("old_service_id"), new.alias("new_service_id")).unionByName(
+        gained.select(*keys, F.lit(None).cast("bigint").alias("old_service_id"), old.alias("new_service_id")))
+    if changes.isEmpty():
+        return changes
+    lost = moved.where(new.isNull()).select(*keys)
+    kept = moved.where(new.isNotNull()).withColumn("service_id", new).drop("_new")
+    new_rejects = FX.distinct_lines(log_lines.join(lost, keys, "left_semi").select(*keys, "line")).withColumn(
+        "reject_reason", F.lit("no_service"))
+    all_rejects = rejects.join(gained.select(*keys), keys, "left_anti").unionByName(new_rejects).checkpoint(eager=True)
+    # A date can lose all its requests, which only replacing the whole table shows.
+    whole = not lost.isEmpty()
+    dates = moved.select("log_date").union(gained.select("log_date")).distinct()
+    touched = facts if whole else facts.join(dates, "log_date", "left_semi")
+    corrected = (touched.join(moved.select(*keys), keys, "left_anti").select(*FX.FACT_COLUMNS)
+                 .unionByName(kept.select(*FX.FACT_COLUMNS)).unionByName(gained.select(*FX.FACT_COLUMNS)))
+    store.write_facts(corrected.checkpoint(eager=True), replace_dates=not whole)
+    store.write_rejects(all_rejects)
+    build_rollups(store, store.facts(), endpoints)
+    return changes

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import attribution as AT
+from ..operators import audit as AU
+from ..operators import billing as B
 from ..operators import dimensions as D
 from ..operators import facts as FX
 from ..operators import files as FL
@@ -24,6 +26,7 @@ from ..operators import parse as P
 from ..operators import quality as Q
 from ..operators import reports as RP
 from ..operators import rollups as R
+from ..functions.periods import calendar, ntz_literal, period_end
 from ..operators.classify import load_rules
 from ..session import fresh_folder
 from ..sources import interchange as IO
@@ -419,3 +422,51 @@ def invalid_service_rules(spark, tables_dir):
     """Service rules whose pattern does not compile (they never match)."""
     from ..operators.classify import invalid_rules
     return invalid_rules(Tables(spark, tables_dir).services)
+
+
+# -- charging and corrections ------------------------------------------------
+
+def monthly_charges(spark, tables_dir):
+    """Writes the billing table (by month) and returns it."""
+    c = Context(spark, tables_dir)
+    path = fresh_folder(spark, "charges")
+    charges = B.monthly_charges(c.measures(), c.t.endpoints, c.t.tokens, c.t.pricing, c.t.users)
+    (charges.withColumn("month", F.date_format("period_start_date", "yyyy-MM")).hint("rebalance", "month")
+     .write.partitionBy("month").parquet(path))
+    return spark.read.parquet(path).drop("month")
+
+
+def attribution_coverage(spark, tables_dir):
+    c = Context(spark, tables_dir)
+    return B.attribution_coverage(c.measures(), c.t.endpoints)
+
+
+def unclaimed_request_paths(spark, tables_dir):
+    c = Context(spark, tables_dir)
+    return AU.unclaimed_request_paths(c.t.log_lines, c.rules)
+
+
+def invalid_token_usage(spark, tables_dir):
+    c = Context(spark, tables_dir)
+    return AU.invalid_token_usage(c.t.log_lines, c.rules, c.t.tokens)
+
+
+def file_overlap_days(spark, tables_dir):
+    c = Context(spark, tables_dir)
+    return AU.file_overlap_days(c.t.log_lines, c.rules)
+
+
+def token_usage_by_service(spark, tables_dir, month=dt.date(2024, 2, 1)):
+    """Daily requests of every token and service over a month, zero-filled."""
+    c = Context(spark, tables_dir)
+    start = ntz_literal(month)
+    end = period_end(start, "month")
+    services = F.array(*[F.lit(r.service_id) for r in c.t.services.select("service_id").distinct().collect()])
+    used = (c.token_rollup(("day",))
+            .where(F.col("service_id").isNotNull() & (F.col("period_start_date") >= start) & (F.col("period_start_date") < end))
+            .select("token_id", "service_id", F.to_date("period_start_date").alias("day"), "cnt_requests"))
+    every = (c.t.tokens.select("token_id", F.explode(services.cast("array<bigint>")).alias("service_id"))
+             .select("*", F.explode(calendar(start, end, "day")).alias("_day"))
+             .select("token_id", "service_id", F.to_date("_day").alias("day")))
+    return every.join(used, ["token_id", "service_id", "day"], "left").select(
+        "token_id", "service_id", "day", F.coalesce("cnt_requests", F.lit(0)).cast("bigint").alias("requests"))

@@ -56,10 +56,13 @@ def test_stream_equals_batch_across_restart(spark, small_dir):
 
 
 def test_changed_rule_applies_to_later_batches_only(spark, small_dir):
+    import os
     import shutil
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables = f"{work}/tables"
-    shutil.copytree(small_dir, tables)
+    os.mkdir(tables)  # writable, as the tables given may not be
+    for name in os.listdir(small_dir):
+        shutil.copyfile(f"{small_dir}/{name}", f"{tables}/{name}")
     t = Tables(spark, tables)
     lines = t.log_lines.cache()
     first = lines.where(F.col("line_number") % 2 == 0)
