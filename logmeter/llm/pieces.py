@@ -1,6 +1,6 @@
 """Vectorised splitting of texts into pre-tokens, and keys for their distinct strings.
 
-Texts are handled in chunks of about two million characters. A chunk is one
+Texts are handled in chunks of about half a million characters. A chunk is one
 array of code points, so that splitting, hashing and expanding run in numpy;
 only strings not seen before reach Python code.
 """
@@ -16,9 +16,9 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 19
 LONG_PIECE = 256  # longer pieces are keyed by XXH64 of their text
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 BREAK, LETTER, NUMBER, SPACE, OTHER = range(5)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 

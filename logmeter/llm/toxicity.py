@@ -104,7 +104,7 @@ class ExampleIndex:
             best, cosines = best[order], cosines[order]
         return best, cosines
 
-    @lru_cache(maxsize=20_000)
+    @lru_cache(maxsize=2000)
     def judged(self, vector: tuple[tuple[int, int], ...]) -> tuple[float, list[dict]]:
         """The score of a vector of term counts and the neighbours that gave it."""
         if not vector:
