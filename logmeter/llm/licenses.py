@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+")
-CUE = re.compile(r"licen[cs]\w*|copyright\w*|warrant\w*|permission\w*|redistribut\w*")
+CUE = re.compile(r"licen[cs]\w*|copyright\w*|warrant\w*|permission\w*|redistribut\w*|reserved")
 
-# Notices as they are usually written, by SPDX identifier.
+# Notices as they are usually written, by SPDX identifier; the one that grants nothing has a name of its own.
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
@@ -46,6 +46,7 @@ TEMPLATES = {
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer.",
     ),
+    "LicenseRef-all-rights-reserved": ("All rights reserved.",),
 }
 FOUND_SCHEMA = "array<struct<license:string,coverage:double,start:int,end:int>>"
 

@@ -27,10 +27,12 @@ def test_unseen_toxic_texts_score_high(spark):
 
 def test_license_notices_with_small_changes(spark):
     texts = ["x Released under the MIT License. y. Released under the MIT license", None, "", "a license to sing",
-             licenses.TEMPLATES["ISC"][0].replace("hereby ", ""), "Licensed under CC BY-NC 4.0."]
+             licenses.TEMPLATES["ISC"][0].replace("hereby ", ""), "Licensed under CC BY-NC 4.0.",
+             "(c) ALL RIGHTS\nreserved", "all seats reserved"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = dict(docs.select("doc_id", licenses.scan_licenses("text")).collect())
-    assert [[n.license for n in found[i]] for i in range(6)] == [["MIT", "MIT"], [], [], [], ["ISC"], ["CC-BY-NC-4.0"]]
+    assert [[n.license for n in found[i]] for i in range(8)] == [
+        ["MIT", "MIT"], [], [], [], ["ISC"], ["CC-BY-NC-4.0"], ["LicenseRef-all-rights-reserved"], []]
     assert texts[0][found[0][0].start:found[0][0].end] == "Released under the MIT License"
 
 
