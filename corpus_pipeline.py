@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmeter.llm import bpe, decontaminate, simhash, toxicity
+from logmeter.llm.columns import unused_name
 from logmeter.llm.queries import TOXIC_SCORE, contaminated, held_out, table, tokenizer_file
 from logmeter.session import fresh_folder, shared_root
 
@@ -23,16 +24,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep of each SimHash class the document with the smallest id; rows without an id stay."""
-    extra = (simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-             .select(F.col("doc_id").alias("_extra")).distinct())
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    """Keep of each SimHash class the document with the smallest id.
+
+    Rows without an id stay. Rows that share an id stay if one of them
+    stands for its class, and of those with equal texts only one does.
+    """
+    ids = (simhash.near_duplicates(docs).where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("id"))
+           .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+           .where(~F.col("stays") | (F.col("rows") > 1)).checkpoint())
+    repeated = docs.join(ids.where("stays"), docs["doc_id"] == ids["id"], "left_semi")
+    return docs.join(ids, docs["doc_id"] == ids["id"], "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that are not made of benchmark passages."""
-    found = decontaminate.match_items(docs, table(spark, tables_dir, "benchmark"), output="_matches")
-    return found.where(~contaminated(F.col("_matches"))).drop("_matches")
+    matches = unused_name(docs, "matches")
+    found = decontaminate.match_items(docs, table(spark, tables_dir, "benchmark"), output=matches)
+    return found.where(~contaminated(F.col(matches))).drop(matches)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

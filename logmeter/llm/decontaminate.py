@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmeter.llm.columns import unused_name
 from logmeter.llm.pieces import CHUNK_CHARS, ragged_take, span_hashes
 
 WINDOW = 13
@@ -238,9 +239,10 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_co
         if found is None:
             docs, found = docs.withColumn(output, search(text_column)), F.col(output)
         else:  # the block before is done, and its index freed, before the next one goes out
-            docs = docs.checkpoint().withColumn("_more", search(text_column))
-            more = F.col("_more")
+            extra = unused_name(docs, "more")
+            docs = docs.checkpoint().withColumn(extra, search(text_column))
+            more = F.col(extra)
             docs = docs.withColumn(output, F.struct(
                 found["n_words"].alias("n_words"), F.array_union(found["hits"], more["hits"]).alias("hits"),
-                F.array_sort(F.array_union(found["items"], more["items"])).alias("items"))).drop("_more")
+                F.array_sort(F.array_union(found["items"], more["items"])).alias("items"))).drop(extra)
     return docs

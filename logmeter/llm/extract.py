@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
+from logmeter.llm.columns import unused_name
 from logmeter.llm.dom import Node, parse
 from logmeter.llm.urlfilter import url_parts
 
@@ -143,6 +144,7 @@ def extract(pages: DataFrame, output: str = "text", url_column: str = "url", htm
     rows and other columns stay, repeated rows too.
     """
     host, html = url_parts(F.col(url_column))[0], F.col(html_column)
-    templates = host_templates(pages, host, html).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
-    found = pages.withColumn("_at", host).join(templates, F.col("_at") == F.col("_host"), "left")
-    return found.withColumn(output, _main_texts(html, F.col("_template"))).drop("_at", "_host", "_template")
+    at, template_host, keys = (unused_name(pages, name) for name in ("host", "template_host", "template"))
+    templates = host_templates(pages, host, html).toDF(template_host, keys)
+    found = pages.withColumn(at, host).join(templates, F.col(at) == F.col(template_host), "left")
+    return found.withColumn(output, _main_texts(html, F.col(keys))).drop(at, template_host, keys)

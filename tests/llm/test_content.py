@@ -57,7 +57,9 @@ def test_page_text_leaves_out_template_and_asides(spark):
     page = ("<html><title>{0}</title><body><div id=menu>M</div><div><h1>T &amp; {0}</h1><p>text\n <b>{0}<br>more<p>Share it</p>"
             "<div class='comments'>me too</div></div><script>'</p>'</script><footer>f")
     rows = [(i, "http://a.b/", page.format(i), "kept") for i in range(12)] + [(20, None, None, "kept"), (21, "x", "<div " * 3000, "kept")]
-    found = extract.extract(spark.createDataFrame(rows, "page_id int, url string, html string, text string")).collect()
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
+    found = extract.extract(pages.selectExpr("*", "1 AS Host", "2 AS template")).collect()
+    assert {(r.Host, r.template) for r in found} == {(1, 2)}
     texts = {r.page_id: r.text for r in found}
     assert len(found) == len(rows) and texts[20] == ""
     assert texts[3] == "T & 3\n\ntext 3 more"
@@ -69,3 +71,24 @@ def test_pipeline_on_odd_rows(spark, odd_dir):
     assert 0 < kept.count() < docs.count()
     assert kept.join(docs, "doc_id").where(
         F.col("decoded_sha256") != F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    shared_root(spark)
+    a, b = "one two three four five", "six seven eight nine ten"
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b), (4, b), (5, "eleven"), (2, "twelve"), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS component_id")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    # The second document 2 has a text of its own, so both rows of that id stay.
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, b), (1, a), (2, a), (2, "twelve"), (3, b), (5, "eleven")]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+def test_contaminated_documents_go_and_columns_stay(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([("i1", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, passage), (2, "clean"), (3, None)], "doc_id long, text string").selectExpr("*", "7 AS matches")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.matches) for r in kept) == [(2, 7), (3, 7)]
