@@ -1,53 +1,46 @@
 """License scans: how much of known license texts a document contains, by patience alignment.
 
-Every license has at least one cue word. Around each cue in a document, the
-stretch of words that the template would cover is aligned with it: words that
-occur exactly once in both are anchors, the longest run of anchors in the
-same order is kept, and the gaps between them are aligned in the same way.
-The share of the template's words that found a partner is its coverage.
+The templates are the files of ``license_texts``, one per SPDX identifier:
+names, usual notices and whole texts. Words in double braces tell a license
+from its sisters and must stand in the document as they are; for the rest a
+share of the template's words is enough.
+
+A notice is looked for where its first words in braces stand, a whole text
+where enough runs of four words are the same. There it is aligned with the
+document: words that occur exactly once in both are anchors, the longest run
+of anchors in the same order is kept, and the gaps between them are aligned in
+the same way. The share of the template's words that found a partner is its
+coverage.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import lru_cache
+from importlib.resources import files
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_COVERAGE = 0.8
-WORD = re.compile(r"[^\W_]+")
-CUE = re.compile(r"licen[cs]\w*|copyright\w*|warrant\w*|permission\w*|redistribut\w*|reserved")
-
-# Notices as they are usually written, by SPDX identifier; the one that grants nothing has a name of its own.
-TEMPLATES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
-    ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "BSD-2-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer.",
-    ),
-    "LicenseRef-all-rights-reserved": ("All rights reserved.",),
-}
+WORD = re.compile(r"[^\W\d_]+|\d+|(?<=\d)\+")
+SAME = {"licence": "license", "licenced": "licensed", "licences": "licenses", "v": "version"}
+RUN = 4  # words
+SHORT = 20  # words; a shorter template without braces is matched as a whole
+
+
+def read_templates() -> dict[str, tuple[str, ...]]:
+    """The templates of every license, by SPDX identifier; names of our own start with LicenseRef."""
+    folder = files("logmeter.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): tuple(f.read_text(encoding="utf-8").strip().split("\n%%\n"))
+            for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
+
+
+TEMPLATES = read_templates()
 FOUND_SCHEMA = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
 
@@ -89,19 +82,101 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+class Template(NamedTuple):
+    """The words of a template, and the spans of those that must match exactly."""
+
+    name: str
+    words: list[str]
+    marks: list[tuple[int, int]]
+
+
+def _words(text: str) -> list[str]:
+    found = WORD.findall(text.lower())
+    return list(map(SAME.get, found, found))
+
+
+def _template(name: str, text: str) -> Template:
+    words, marks = [], []
+    for n, part in enumerate(re.split(r"\{\{|\}\}", text)):
+        found = _words(part)
+        if n % 2:
+            marks.append((len(words), len(words) + len(found)))
+        words += found
+    if not words:
+        raise ValueError(f"template of {name} has no words")
+    return Template(name, words, marks or [(0, len(words))] * (len(words) < SHORT))
+
+
 class LicenseScanner:
     """Finds the given templates in texts."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]], min_coverage: float):
         self.min_coverage = min_coverage
-        self.templates = [(name, WORD.findall(text.lower())) for name, texts in templates.items() for text in texts]
-        self.cues: dict[str, list[tuple[int, int]]] = {}
-        for n, (name, words) in enumerate(self.templates):
-            cues = {w: i for i, w in reversed([*enumerate(words)]) if CUE.fullmatch(w)}
-            if not cues:
-                raise ValueError(f"template of {name} has no cue word")
-            for word, i in cues.items():
-                self.cues.setdefault(word, []).append((n, i))
+        self.templates = [_template(name, text) for name, texts in templates.items() for text in texts]
+        self.phrases: dict[str, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.runs: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
+        for n, (_, words, marks) in enumerate(self.templates):
+            if marks and len(words) < 10 * SHORT:
+                phrase = tuple(words[slice(*marks[0])])
+                self.phrases[phrase[0]][phrase].append(n)
+            else:
+                for place, run in enumerate(zip(*(words[k:] for k in range(RUN)))):
+                    self.runs[run].append((n, place))
+
+    def _fit(self, n: int, pairs: list[tuple[int, int]]) -> tuple | None:
+        """The match that an alignment makes, best ones first in order, if it is one."""
+        name, words, marks = self.templates[n]
+        coverage = len(pairs) / len(words)
+        if coverage < self.min_coverage:
+            return None
+        partner = dict(pairs)
+        for a, b in marks:
+            if a not in partner or any(partner.get(i) != partner[a] + i - a for i in range(a, b)):
+                return None
+        return len(words) - 2 * len(pairs), -coverage, pairs[0][1], pairs[-1][1] + 1, name
+
+    def _notices(self, words: list[str]) -> list[tuple]:
+        found = []
+        if self.phrases.keys().isdisjoint(words):
+            return found
+        for at, word in enumerate(words):
+            for phrase, users in self.phrases[word].items() if word in self.phrases else ():
+                after = at + len(phrase)
+                if tuple(words[at:after]) != phrase:
+                    continue
+                for n in users:
+                    _, template, ((a, b), *_) = self.templates[n]
+                    slack = 1 + len(template) // 8
+                    start, end = max(0, at - a - slack), after + len(template) - b + slack
+                    pairs = [(i, start + j) for i, j in align(template[:a], words[start:at])] if a else []
+                    pairs += [(a + i, at + i) for i in range(b - a)]
+                    pairs += [(b + i, after + j) for i, j in align(template[b:], words[after:end])] if b < len(template) else []
+                    found.append(self._fit(n, pairs))
+        return found
+
+    def _texts(self, words: list[str]) -> list[tuple]:
+        hits = defaultdict(list)
+        runs = [*zip(*(words[k:] for k in range(RUN)))]
+        if self.runs.keys().isdisjoint(runs):
+            return []
+        for at, run in enumerate(runs):
+            for n, place in self.runs.get(run, ()):
+                hits[n].append(at - place)
+        found = []
+        for n, starts in hits.items():
+            template = self.templates[n].words
+            # A word without a partner breaks RUN runs at most, so a fifth of such words leaves a fifth of the runs.
+            least, width = max(1, len(template) // 20), max(RUN, len(template) // 8)
+            while len(starts) >= least:
+                top = Counter(s // width for s in starts).most_common(1)[0][0]
+                near = [s for s in starts if abs(s // width - top) <= 1]
+                starts = [s for s in starts if s // width != top]
+                if len(near) >= least:
+                    start = max(0, min(near) - width)
+                    window = words[start:max(near) + len(template) + width]
+                    if (Counter(template) & Counter(window)).total() >= self.min_coverage * len(template):
+                        found.append(self._fit(n, [(i, start + j) for i, j in align(template, window)]))
+        return found
 
     def scan(self, text: str) -> list[dict]:
         """The licenses found, each stretch of text with its best one, in text order.
@@ -110,23 +185,14 @@ class LicenseScanner:
         the last aligned word.
         """
         lowered = text.lower() if text.isascii() else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        if not CUE.search(lowered):
+        words = _words(lowered)
+        found = [match for match in self._notices(words) + self._texts(words) if match]
+        if not found:
             return []
         spans = [m.span() for m in WORD.finditer(lowered)]
-        words = [lowered[a:b] for a, b in spans]
-        found = []
-        for at, word in enumerate(words):
-            for n, place in self.cues.get(word, ()):
-                name, template = self.templates[n]
-                slack = len(template) // 8
-                start = max(0, at - place - slack)
-                pairs = align(template, words[start:at - place + len(template) + slack])
-                coverage = len(pairs) / len(template)
-                if coverage >= self.min_coverage:
-                    found.append((-coverage, -len(template), start + pairs[0][1], start + pairs[-1][1] + 1, name))
         chosen: list[tuple[int, int, str, float]] = []
         taken = bytearray(len(words))
-        for coverage, _, start, end, name in sorted(found):
+        for _, coverage, start, end, name in sorted(found):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
                 chosen.append((start, end, name, -coverage))
@@ -134,16 +200,22 @@ class LicenseScanner:
                 for a, b, name, coverage in sorted(chosen)]
 
 
+@lru_cache(maxsize=4)
+def _scanner(templates: tuple[tuple[str, tuple[str, ...]], ...], min_coverage: float) -> LicenseScanner:
+    return LicenseScanner(dict(templates), min_coverage)
+
+
 def scan_licenses(text: Column | str, templates: dict[str, tuple[str, ...]] | None = None,
                   min_coverage: float = MIN_COVERAGE) -> Column:
     """The license notices in a text column, in text order, with coverage and character span.
 
     NULL and empty texts have none; a notice that recurs is listed each time.
     """
-    scanner = LicenseScanner(templates or TEMPLATES, min_coverage)
+    known = tuple((templates or TEMPLATES).items())
 
     @F.arrow_udf(FOUND_SCHEMA)
     def scan_texts(column: pa.Array) -> pa.Array:
+        scanner = _scanner(known, min_coverage)
         kind = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array([scanner.scan(t or "") for t in column.to_pylist()], pa.list_(kind))
 

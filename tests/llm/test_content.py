@@ -36,6 +36,25 @@ def test_license_notices_with_small_changes(spark):
     assert texts[0][found[0][0].start:found[0][0].end] == "Released under the MIT License"
 
 
+def licenses_in(text):
+    return sorted({n["license"] for n in licenses.LicenseScanner(licenses.TEMPLATES, licenses.MIN_COVERAGE).scan(text)})
+
+
+def test_usual_headers_and_whole_texts():
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.")
+    assert licenses_in(gpl) == ["GPL-3.0-or-later"]
+    assert licenses_in("Distributed under a Creative Commons Attribution 4.0 International licence") == ["CC-BY-4.0"]
+    assert licenses_in("subject to the terms of the Mozilla Public License, v. 2.0.") == ["MPL-2.0"]
+    assert licenses_in("covered by the LGPL v2.1+, or GNU AGPLv3") == ["AGPL-3.0-only", "LGPL-2.1-or-later"]
+    for name in ("GPL-2.0-only", "GPL-3.0-only", "AGPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Apache-2.0", "MIT",
+                 "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "ISC", "0BSD", "CC-BY-SA-4.0"):
+        words = max(licenses.TEMPLATES[name], key=len).replace("{{", "").replace("}}", "").split()
+        changed = [w for i, w in enumerate(words) if i % 50 != 49]
+        assert licenses_in(f"before it {' '.join(changed)} behind it") == [name]
+
+
 def test_alignment_keeps_order():
     assert licenses.align("a b c d a".split(), "x a b d c a".split()) in (
         [(0, 1), (1, 2), (2, 4), (4, 5)], [(0, 1), (1, 2), (3, 3), (4, 5)])
