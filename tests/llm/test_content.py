@@ -55,6 +55,12 @@ def test_usual_headers_and_whole_texts():
         assert licenses_in(f"before it {' '.join(changed)} behind it") == [name]
 
 
+def test_one_differing_word_makes_another_license():
+    assert licenses_in("Released under the BSD License") == ["LicenseRef-BSD"]
+    assert licenses_in("This work is licensed under the GNU General Public License, version 2") == ["GPL-2.0-only"]
+    assert licenses_in("Licensed under CC BY-ND 4.0") == ["CC-BY-ND-4.0"]
+
+
 def test_alignment_keeps_order():
     assert licenses.align("a b c d a".split(), "x a b d c a".split()) in (
         [(0, 1), (1, 2), (2, 4), (4, 5)], [(0, 1), (1, 2), (3, 3), (4, 5)])
