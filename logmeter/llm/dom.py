@@ -19,19 +19,20 @@ MAX_DEPTH = 200  # what is nested deeper lies side by side
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Node:
     """A block element: its tag, the words of its class, id and role, and its content in order.
 
     ``content`` holds child nodes and texts; a text is one block of the page.
+    ``id`` and ``role`` repeat those two attributes.
     """
 
-    __slots__ = ("content", "names", "tag")
+    __slots__ = ("content", "id", "names", "role", "tag")
 
-    def __init__(self, tag: str, names: str = ""):
-        self.tag, self.names, self.content = tag, names, []
+    def __init__(self, tag: str, names: str = "", id: str = "", role: str = ""):
+        self.tag, self.names, self.id, self.role, self.content = tag, names, id, role, []
 
     def children(self) -> list[Node]:
         return [c for c in self.content if isinstance(c, Node)]
@@ -78,8 +79,9 @@ def parse(page: str) -> Node:
             flush()
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in CLOSED_BY_SELF:
                 stack.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)).lower() if "=" in rest else ""
-            node = Node(tag, names)
+            named = [(k.lower(), (a or b or c).lower()) for k, a, b, c in _NAMES.findall(rest)] if "=" in rest else []
+            known = dict(named)
+            node = Node(tag, " ".join(v for _, v in named), known.get("id", ""), known.get("role", ""))
             stack[-1].content.append(node)
             if tag not in VOID and len(stack) < MAX_DEPTH:
                 stack.append(node)

@@ -4,8 +4,9 @@ Pages of one host share a template. Some of its pages, each with another
 title, are aligned by simple tree matching: the largest set of node pairs
 that keeps order and nesting. Nodes whose text is the same in all of them are
 template, the others are slots for content. The text of a page is what fills
-the slots of its article, or of its body if it has none, apart from slots
-that their tag or name marks as menu, header, footer, advert and the like.
+the slots of its article, or of its body if it has none, apart from elements
+that their tag, role or name marks as menu, header, footer, advert and the
+like. An element that holds most of the text is none of these, whatever its name.
 """
 
 from __future__ import annotations
@@ -26,10 +27,18 @@ from logmeter.llm.urlfilter import url_parts
 SAMPLES = 8  # pages of a host that are aligned
 LEAST_SAMPLES = 4  # with fewer, nothing counts as template
 MAIN_TAGS = frozenset(("article", "main"))
-SIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
-SIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|"
-    r"comments?|respond|notices?|cookies?|consent|popup|modal|newsletter|subscribe|share|social|related)(?![a-z])")
+SIDE_TAGS = frozenset("nav header footer aside form button select dialog menu".split())
+NEVER_MAIN = frozenset("nav footer button select dialog menu".split())  # however much text they hold
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())  # their ids are often made from their titles
+UNNAMED = frozenset("html body h1 h2 h3 h4 h5 h6".split())  # their names tell of the page or the topic
+SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu menubar".split())
+# The whole name must say what the element is: has-sidebar, content-sidebar-wrap and related-work do not.
+SIDE_NAME = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|entry|article|blog|wp|google|user)[-_]*)*"
+    r"(?:ads?|advert\w*|sponsor(?:s|ed)?|promos?|promotions?|banners?|nav|navbar|navigation|menu|breadcrumbs?|(?P<header>header)|"
+    r"footer|sidebar|aside|comments?|respond|notices?|cookies?|consent|popup|modal|newsletter|subscribe|shar(?:e|ing)|social|related)"
+    r"(?:[-_]*(?:ads?|area|articles?|banner|bar|block|body|box|buttons?|container|content|form|icons?|inner|items?|left|links|"
+    r"list|media|menu|notice|popup|posts?|right|section|share|slot|stories|text|top|unit|widgets?|wrap|wrapper|\d+))*")
 
 
 def aligned(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -75,29 +84,72 @@ def template(pages: list[str]) -> list[int]:
     return sorted({_key(path, n.text()) for n, path in _paths(first) if id(n) in constant})
 
 
-def _main_nodes(node: Node) -> Iterator[Node]:
-    if node.tag in MAIN_TAGS:
-        yield node
-    elif not _aside(node, False):
-        for child in node.children():
-            yield from _main_nodes(child)
-
-
-def _aside(node: Node, inside_main: bool) -> bool:
+def _side(node: Node, inside_main: bool) -> bool:
+    """Whether tag, role or name say that the element stands beside the main text."""
     # An article's own header holds its title.
-    return node.tag in SIDE_TAGS and not (inside_main and node.tag == "header") \
-        or bool(node.names) and SIDE_NAMES.search(node.names) is not None
+    if node.tag in SIDE_TAGS and not (inside_main and node.tag == "header") or node.role in SIDE_ROLES:
+        return True
+    if not node.names or node.tag in UNNAMED:
+        return False
+    names = node.names.split()
+    titled = node.tag in TITLED or "section" in names
+    found = (SIDE_NAME.fullmatch(name) for name in names if not (titled and name == node.id))
+    return any(match and not (inside_main and match["header"]) for match in found)
+
+
+class _Page:
+    """A page with its main nodes and the elements beside them."""
+
+    def __init__(self, page: str):
+        self.root = parse(page)
+        self.sides: set[int] = set()
+        self.sizes: dict[int, int] = {}  # characters, without those of side elements inside
+        self.mains: list[Node] = []
+        hidden: list[Node] = []
+        self._measure(self.root, False, False, hidden)
+        # An article in a side element is the page's own only if it says more than all that stands outside.
+        if not self.mains and sum(self.sizes[id(n)] for n in hidden) > self.sizes[id(self.root)]:
+            self.mains = hidden
+        starts = self.mains or [self.root]
+        most = sum(self.sizes[id(n)] for n in starts)
+        if any(self.sizes[n] > most for n in self.sides):
+            self.sides -= max((self._largest(n) for n in starts), key=lambda found: found[0])[1]
+
+    def _measure(self, node: Node, inside_main: bool, inside_side: bool, hidden: list[Node]) -> None:
+        if not inside_main and (node.tag in MAIN_TAGS or node.role in MAIN_TAGS):
+            (hidden if inside_side else self.mains).append(node)
+            inside_main = True
+        elif _side(node, inside_main):
+            self.sides.add(id(node))
+            inside_side = True
+        size = 0
+        for part in node.content:
+            if isinstance(part, Node):
+                self._measure(part, inside_main, inside_side, hidden)
+                size += 0 if id(part) in self.sides else self.sizes[id(part)]
+            else:
+                size += len(part)
+        self.sizes[id(node)] = size
+
+    def _largest(self, node: Node) -> tuple[int, set[int]]:
+        """The size of the node with most text that can be main text, and the nodes down to it."""
+        best = (self.sizes[id(node)], {id(node)})
+        for child in node.children():
+            if child.tag not in NEVER_MAIN:
+                size, way = self._largest(child)
+                if size > best[0]:
+                    best = size, way | {id(node)}
+        return best
 
 
 def main_text(page: str, template_keys: frozenset[int]) -> str:
     """The blocks of the main text, joined by blank lines."""
-    root, blocks = parse(page), []
-    mains = list(_main_nodes(root))
-    chosen = {id(n) for n in mains}
+    tree, blocks = _Page(page), []
+    chosen = {id(n) for n in tree.mains}
 
     def collect(node: Node, path: str, inside: bool) -> None:
         inside = inside or id(node) in chosen
-        if id(node) not in chosen and _aside(node, inside and bool(mains)):
+        if inside and id(node) in tree.sides:
             return
         constant = bool(template_keys) and _key(path, node.text()) in template_keys
         for part in node.content:
@@ -106,7 +158,7 @@ def main_text(page: str, template_keys: frozenset[int]) -> str:
             elif inside and not constant:
                 blocks.append(part)
 
-    collect(root, "", not mains)
+    collect(tree.root, "", not chosen)
     return "\n\n".join(blocks)
 
 

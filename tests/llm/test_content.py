@@ -90,6 +90,22 @@ def test_page_text_leaves_out_template_and_asides(spark):
     assert texts[3] == "T & 3\n\ntext 3 more"
 
 
+def test_names_of_wrappers_and_titles_drop_no_text():
+    def text(page):
+        return extract.main_text(page, frozenset())
+
+    story = "<p>A long story about many things.</p>"
+    told = "A long story about many things."
+    assert text(f"<body class='has-sidebar'>{story}<div class='sidebar'>links</div>") == told
+    assert text(f"<body class='sidebar'><div id='content-sidebar-wrap'><article>{story}</article></div>") == told
+    assert text(f"<div class='header'><div>menu</div><article>{story}</article></div>") == told
+    assert text(f"<form id='page'><div class='social'>Share</div><div>{story}</div></form>") == told
+    assert text(f"<article>{story}<h2 id='related-work'>Related work</h2><section id='comments'><p>On it.</p></section>"
+                "<div id='comments'>me too</div></article>") == f"{told}\n\nRelated work\n\nOn it."
+    assert text(f"<head><title>T</title><body><div>{story}</div>") == told
+    assert text(f"<div>{story}</div><aside><article>Teaser</article></aside><nav>{'Menu ' * 50}</nav>") == told
+
+
 def test_pipeline_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     kept = corpus_pipeline.run(spark, odd_dir)
