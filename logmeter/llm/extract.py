@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Some of its pages, each with another
-title, are aligned by simple tree matching: the largest set of node pairs
-that keeps order and nesting. Nodes whose text is the same in all of them are
-template, the others are slots for content. The text of a page is what fills
+Pages of one host share templates. Every text of a page stands in a slot, the
+path of elements that leads to it. A text that most pages with the same slot
+have there is template, any other is content. All different pages of a host
+are counted. The text of a page is what fills
 the slots of its article, or of its body if it has none, apart from elements
 that their tag, role or name marks as menu, header, footer, advert and the
 like. An element that holds most of the text is none of these, whatever its name.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -24,8 +24,8 @@ from logmeter.llm.columns import unused_name
 from logmeter.llm.dom import Node, parse
 from logmeter.llm.urlfilter import url_parts
 
-SAMPLES = 8  # pages of a host that are aligned
-LEAST_SAMPLES = 4  # with fewer, nothing counts as template
+LEAST_PAGES = 4  # a text on fewer different pages is not template
+TEXT_BITS = 40  # of a key; the others tell the path
 MAIN_TAGS = frozenset(("article", "main"))
 SIDE_TAGS = frozenset("nav header footer aside form button select dialog menu".split())
 NEVER_MAIN = frozenset("nav footer button select dialog menu".split())  # however much text they hold
@@ -41,30 +41,13 @@ SIDE_NAME = re.compile(
     r"list|media|menu|notice|popup|posts?|right|section|share|slot|stories|text|top|unit|widgets?|wrap|wrapper|\d+))*")
 
 
-def aligned(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest alignment of two trees, and its pairs."""
-    if a.tag != b.tag or a.names != b.names:
-        return 0, []
-    left, right = a.children(), b.children()
-    found = [[aligned(x, y) for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, row in enumerate(found):
-        for j, (size, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i][j][1]
-    return 1 + best[-1][-1], pairs
+def _slot(path: str) -> int:
+    """The key of a path, with no text in it."""
+    return (xxhash.xxh64_intdigest(path) >> TEXT_BITS << TEXT_BITS) - (1 << 63)
 
 
 def _key(path: str, text: str) -> int:
-    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
+    return _slot(path) + (xxhash.xxh64_intdigest(text) >> 64 - TEXT_BITS or 1)
 
 
 def _paths(node: Node, path: str = "") -> Iterator[tuple[Node, str]]:
@@ -73,15 +56,10 @@ def _paths(node: Node, path: str = "") -> Iterator[tuple[Node, str]]:
         yield from _paths(child, f"{path}/{child.tag}.{child.names}")
 
 
-def template(pages: list[str]) -> list[int]:
-    """Keys of the nodes whose place and text are the same in all pages."""
-    if len(pages) < LEAST_SAMPLES:
-        return []
-    first, *others = map(parse, pages)
-    constant = {id(n) for n, _ in _paths(first) if n.text()}
-    for other in others:
-        constant &= {id(x) for x, y in aligned(first, other)[1] if x.text() == y.text()}
-    return sorted({_key(path, n.text()) for n, path in _paths(first) if id(n) in constant})
+def page_keys(page: str) -> list[int]:
+    """Keys of all slots of a page that hold text, and of the texts in them."""
+    filled = [(path, text) for node, path in _paths(parse(page)) if (text := node.text())]
+    return sorted({_slot(path) for path, _ in filled} | {_key(*f) for f in filled})
 
 
 def _side(node: Node, inside_main: bool) -> bool:
@@ -163,8 +141,8 @@ def main_text(page: str, template_keys: frozenset[int]) -> str:
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def _templates(pages: pa.Array) -> pa.Array:
-    return pa.array([template(p) for p in pages.to_pylist()], pa.list_(pa.int64()))
+def _page_keys(pages: pa.Array) -> pa.Array:
+    return pa.array([page_keys(p) for p in pages.to_pylist()], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(StringType())
@@ -174,18 +152,19 @@ def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def host_templates(pages: DataFrame, host: Column, html: Column) -> DataFrame:
-    """The template keys of every host with enough pages, as ``host`` and ``template``.
+    """The template keys of every host that has any, as ``host`` and ``template``.
 
-    Pages are dealt into ``SAMPLES`` groups by a hash of their titles, so the
-    page taken from each group has a title of its own; copies of one page
-    never look like a template.
+    Pages with the same texts in the same slots count once, so copies of one
+    page never look like a template.
     """
-    title = F.lower(F.regexp_extract(html, r"(?is)<title[^>]*>(.*?)</title", 1))
-    keyed = pages.select(host.alias("host"), html.alias("html"), F.pmod(F.xxhash64(title), F.lit(SAMPLES)).alias("group"))
-    samples = (keyed.where("html IS NOT NULL").groupBy("host", "group")
-               .agg(F.min_by("html", F.xxhash64("html")).alias("html")))
-    return (samples.groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("pages"))
-            .where(F.size("pages") >= LEAST_SAMPLES).select("host", _templates("pages").alias("template")))
+    different = pages.where(html.isNotNull()).select(host.alias("host"), _page_keys(html).alias("keys")).distinct()
+    counts = (different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+              .where(F.col("n") >= LEAST_PAGES).withColumn("slot", F.shiftright("key", TEXT_BITS)))
+    # A slot is on at least as many pages as any text in it.
+    on_pages = F.max("n").over(Window.partitionBy("host", "slot"))
+    return (counts.withColumn("pages", on_pages)
+            .where((2 * F.col("n") > F.col("pages")) & (F.shiftleft("slot", TEXT_BITS) != F.col("key")))
+            .groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("template")))
 
 
 def extract(pages: DataFrame, output: str = "text", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -90,6 +90,14 @@ def test_page_text_leaves_out_template_and_asides(spark):
     assert texts[3] == "T & 3\n\ntext 3 more"
 
 
+def test_template_of_pages_with_one_title(spark):
+    menu = "<div><b>Home</b> Shop</div>"
+    rows = [("http://a.b/", f"<title>Same</title><body>{menu if i else ''}<p>story {i}</p>") for i in range(30)]
+    rows += [("http://copies.b/", "<body><p>one page</p>")] * 9
+    texts = [r.text for r in extract.extract(spark.createDataFrame(rows, "url string, html string")).collect()]
+    assert sorted(texts) == sorted([f"story {i}" for i in range(30)] + ["one page"] * 9)
+
+
 def test_names_of_wrappers_and_titles_drop_no_text():
     def text(page):
         return extract.main_text(page, frozenset())
