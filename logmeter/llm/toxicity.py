@@ -50,7 +50,9 @@ def terms_of(text: str, begins: frozenset[str] | None = None) -> Counter:
 class ExampleIndex:
     """Block-max inverted index of the examples' normalised TF-IDF weights."""
 
-    def __init__(self, terms: list[str], examples: list[tuple[str, int, dict[int, int]]]):
+    def __init__(self, terms: list[str], examples: list[tuple[str, int, dict[int, int]]],
+                 documents: int = 0, found_in: dict[int, int] | None = None):
+        """``found_in`` tells in how many of all ``documents`` each term occurs."""
         self.terms = {t: i for i, t in enumerate(terms)}
         self.begins = frozenset(t.rstrip("*")[:STEMS[0]] for t in terms)
         self.base = sum(y for _, y, _ in examples) / max(1, len(examples))
@@ -58,8 +60,8 @@ class ExampleIndex:
         unmarked = [y for _, y, v in examples if not v]
         self.unmarked_score = (sum(unmarked) + PRIOR_VOTES * self.base) / (len(unmarked) + PRIOR_VOTES)
         self.ids, self.labels = [i for i, _, _ in marked], np.array([y for _, y, _ in marked], np.int64)
-        found = np.bincount(np.array([t for _, _, v in marked for t in v], np.int64), minlength=len(terms))
-        self.idf = np.log((1 + len(examples)) / (1 + found)) + 1
+        found = np.array([(found_in or {}).get(t, 0) for t in range(len(terms))], np.int64)
+        self.idf = np.log((1 + documents) / (1 + found)) + 1
         self.blocks = -(-len(marked) // BLOCK)
         postings = []
         for n, (_, _, vector) in enumerate(marked):
@@ -132,6 +134,20 @@ def _term_counts(examples: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("without").alias("without"), F.sum("with").alias("with")))
 
 
+def _document_counts(texts: DataFrame, index: ExampleIndex) -> dict[int, int]:
+    """In how many documents each term of the index occurs; under -1, the number of documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            found[-1] += batch.num_rows
+            for text in batch.column(0).to_pylist():
+                found.update(index.vector(text or "").keys())
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), pa.array(list(found.values()), pa.int64())],
+                                         ["term", "n"])
+
+    return dict(texts.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n")).collect())
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id",
         text_column: str = "text") -> ExampleIndex:
     """Build the index from at most ``MAX_EXAMPLES`` rows of ``labels`` that have a document.
@@ -151,6 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str =
     terms = [r.term for r in _term_counts(examples).where(a * without > b * marked).withColumn("chi2", chi2)
              .where(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()]
     index = ExampleIndex(terms, [])
+    found_in = _document_counts(texts, index) if terms else {}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +180,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str =
 
     rows = examples.select(F.col("example").cast("string"), "text", "label").mapInArrow(
         vectors, "example string, label int, terms array<int>, counts array<int>").collect()
-    return ExampleIndex(terms, [(r[0], r[1], dict(zip(r[2], r[3]))) for r in sorted(rows)])
+    return ExampleIndex(terms, [(r[0], r[1], dict(zip(r[2], r[3]))) for r in sorted(rows)],
+                        found_in.get(-1, 0), found_in)
 
 
 def score(docs: DataFrame, index: ExampleIndex, text_column: str = "text") -> Column:

@@ -1,5 +1,6 @@
 """Toxicity, licenses, URLs, page text and the corpus pipeline on made-up rows."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ def test_unseen_toxic_texts_score_high(spark):
     rows += [(1000, None, None), (1001, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = toxicity.fit(docs, docs.select("doc_id", "toxic").where("doc_id < 200"), "toxic")
+    # Rare is what few of all documents hold, labelled or not.
+    holding = sum("grumpo" in (text or "") for _, text, _ in rows)
+    assert abs(index.idf[index.terms["grumpo"]] - math.log((1 + len(rows)) / (1 + holding)) - 1) < 1e-9
     scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.score(docs, index)["score"]).collect()}
     assert all((scores[i] >= 0.5) == (y == 1) for i, _, y in rows if i < 1000)
     assert max(scores[1000], scores[1001]) < 0.5
