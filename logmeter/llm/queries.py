@@ -12,6 +12,7 @@ from logmeter.llm import (
     decontaminate,
     extract,
     licenses,
+    quality,
     simhash,
     tokencount,
     tokenstore,
@@ -143,3 +144,10 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", F.size(found).alias("n_notices"),
                     F.array_sort(F.array_distinct(found["license"])).alias("licenses"),
                     F.coalesce(F.array_max(found["coverage"]), F.lit(0.0)).alias("coverage"), found.alias("notices")))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document, and keep those that break none of the quality rules."""
+    judged = quality.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return judged.withColumn("base_failed", ~quality.passes(quality.BASE_RULES)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
