@@ -12,6 +12,7 @@ from logmeter.llm import (
     decontaminate,
     extract,
     licenses,
+    phrases,
     quality,
     simhash,
     tokencount,
@@ -30,6 +31,7 @@ URL_RULES = [
     urlfilter.Rule("block", "example.com", "/de/"),
     urlfilter.Rule("allow", "org", "/fr/"),
 ]
+TOP_PHRASES = 2000  # per language
 TOKEN_LIMIT = 2048  # context length that a document should fit
 
 
@@ -151,3 +153,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return judged.withColumn("base_failed", ~quality.passes(quality.BASE_RULES)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"), TOP_PHRASES)
