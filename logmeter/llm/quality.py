@@ -21,7 +21,8 @@ from logmeter.llm.columns import unused_name
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3  # words of a window that counts as repeated
-SAMPLE_ROWS = 2000  # texts on which rules are timed; they set the order of the rules, never a verdict
+# Rules are timed on so many texts of at most so many bytes; they set the order of the rules, never a verdict.
+SAMPLE_ROWS, SAMPLE_BYTES = 1000, 100_000
 
 
 @dataclass(frozen=True)
@@ -135,9 +136,14 @@ def by_rejections_per_cost(rules: Sequence[Rule], rejected: Sequence[int], secon
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -rates[i])]
 
 
-def order_rules(measured: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Time each rule on the first ``sample_rows`` rows and put them in the order of the cascade."""
-    sample = measured.limit(sample_rows).persist(StorageLevel.MEMORY_AND_DISK)
+def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """Time each rule on the first ``sample_rows`` texts and put the rules in the order of the cascade.
+
+    The few texts pass through the Spark driver, since a limit inside a
+    larger plan would measure as many rows in every partition.
+    """
+    texts = docs.select("text").where(F.octet_length("text") <= SAMPLE_BYTES).take(sample_rows)
+    sample = measure(docs.sparkSession.createDataFrame(texts, "text string")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sample.count()
         rejected, seconds = [], []
@@ -168,5 +174,4 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``docs`` has a column ``text``. Empty and NULL texts have too few words
     and go; equal texts get equal verdicts.
     """
-    measured = measure(docs)
-    return measured.withColumn("kept", passes(order_rules(measured, rules)))
+    return measure(docs).withColumn("kept", passes(order_rules(docs, rules)))
