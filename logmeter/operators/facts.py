@@ -86,9 +86,14 @@ def resolved_tokens(log_lines: DataFrame, services_or_rules, tokens: DataFrame)
 
 def rejected_lines(log_lines: DataFrame, services_or_rules) -> DataFrame:
     """Every line not accepted, raw text unchanged, with the first reason that applies."""
-    out = line_outcomes(log_lines, services_or_rules, keep_line=True).where(F.col("outcome") != "accepted")
-    return distinct_lines(out.select("file_name", "line_number", "line",
-                                     F.col("outcome").alias("reject_reason")))
+    return rejects_from_outcomes(line_outcomes(log_lines, services_or_rules, keep_line=True))
+
+
+def rejects_from_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Reject rows from ``line_outcomes(..., keep_line=True)`` rows; a malformed line has no date."""
+    out = outcomes.where(F.col("outcome") != "accepted")
+    return distinct_lines(out.select("file_name", "line_number", "line", F.col("outcome").alias("reject_reason"),
+                                     F.to_date("time_local").alias("log_date")))
 
 
 def reject_reason_counts(log_lines: DataFrame, services_or_rules) -> DataFrame:

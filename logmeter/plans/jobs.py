@@ -2,18 +2,20 @@
 
 All jobs read and write a ``Store``. Facts are written first, rollups are
 derived from the stored facts (reading only the columns they need), and the
-manifest is written last, so an interrupted job leaves a state that the next
-run repeats from the facts.
+manifest is written last. Jobs that change a filled store note the dates they
+touch beforehand, so that the next run finishes what an interrupted one left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import logformat as lf
 from ..functions.periods import LEVELS, period_label
 from ..operators import facts as FX
 from ..operators import files as FL
@@ -56,80 +58,176 @@ def bulk_import(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
     return store.manifest()
 
 
-def _months(days: list[dt.date]) -> list[str]:
-    return sorted({d.strftime("%Y-%m") for d in days})
+OWNERS = {"endpoint_rollup": ("endpoint_id", "service_id"), "token_rollup": ("token_id", "service_id"),
+          "ip_rollup": ("ip", "service_id", "token_used")}
+LABELS = {"day": "%Y-%m-%d", "month": "%Y-%m", "year": "%Y"}
 
 
-def _years(days: list[dt.date]) -> list[str]:
-    return sorted({d.strftime("%Y") for d in days})
-
-
-def refresh_days(store: Store, days: list[dt.date], endpoints: DataFrame) -> None:
+def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) -> None:
     """Recompute exactly the periods holding ``days`` in all three rollups.
 
     Hour and day rows of those days come from the stored facts of those
-    days (partition-pruned); month rows are sums of the stored day rows of
-    the touched months and year rows sums of the touched years' month rows.
-    Only the partitions of touched periods are rewritten. A touched period
-    holds at least one stored fact, so no touched partition becomes empty.
+    days (partition-pruned); month rows are sums of the day rows of the
+    touched months and year rows sums of the touched years' month rows.
+    Only the partitions of touched periods are rewritten, and those without
+    any request are emptied. Each rollup is written once, the address rollup
+    last, so its day totals tell whether a date's refresh was finished.
     """
+    days = sorted(set(days))
     if not days:
         return
+    labels = {level: sorted({d.strftime(text) for d in days}) for level, text in LABELS.items()}
+    touched = {("hour", day) for day in labels["day"]} | {(level, p) for level in labels for p in labels[level]}
     facts = store.facts().where(F.col("log_date").isin(days))
-    build_rollups(store, facts, endpoints, ("hour", "day"), replace_periods=True)
-    owners = {"ip_rollup": ("ip", "service_id", "token_used"),
-              "endpoint_rollup": ("endpoint_id", "service_id"),
-              "token_rollup": ("token_id", "service_id")}
-    months = _months(days)
-    for name, keys in owners.items():
-        fresh_months = R.coarsen(store.rollup(name, "day", months), keys, "day", "month")
-        fresh_months = fresh_months.select(*fresh_months.columns).checkpoint(eager=True)
-        other_months = store.rollup(name, "month", _years(days)).where(
-            ~F.date_format("period_start_date", "yyyy-MM").isin(months))
-        years = R.coarsen(fresh_months.unionByName(other_months.select(*fresh_months.columns)),
-                          keys, "month", "year")
-        out = fresh_months.unionByName(years.select(*fresh_months.columns)).checkpoint(eager=True)
-        store.write_rollup(name, out, replace_periods=True)
-
-
-def import_new_days(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
-                    endpoints: DataFrame, store: Store, today: dt.date) -> DataFrame:
-    """Daily increment: import the complete days from the high-water mark up to
-    ``today`` (excluded), refresh the touched periods and advance the manifest.
-
-    With no stored day rows every day before ``today`` is imported. Lines
-    already stored are skipped, so a rerun changes nothing. Returns the
-    stored address rollup.
+    hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    levels = ("hour", "day")
+    fresh = {"endpoint_rollup": R.endpoint_rollup(hourly, endpoints, levels), "token_rollup": R.token_rollup(hourly, levels),
+             "ip_rollup": R.ip_rollup_from_hourly(hourly, levels)}
+    try:
+        for name, keys in OWNERS.items():
+            rows = fresh[name].checkpoint(eager=True)
+            for source, target in (("day", "month"), ("month", "year")):
+                others = store.rollup(name, source, labels[target]).where(
+                    ~period_label(F.col("period_level"), F.col("period_start_date")).isin(labels[source]))
+                sums = R.coarsen(rows.unionByName(others), keys, source, target).select(*rows.columns)
+                rows = rows.unionByName(sums.checkpoint(eager=True))
+            label = period_label(F.col("period_level"), F.col("period_start_date"))
+            filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
+            store.write_rollup(name, rows, replace_periods=True, emptied=sorted(touched - filled))
+    finally:
+        hourly.unpersist()
+
+
+def stale_days(store: Store) -> list[dt.date]:
+    """Dates on which the stored facts and the day totals of the address rollup differ."""
+    facts = store.facts().groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("cnt_requests"), F.sum("unit").alias("cnt_units"),
+        F.sum("body_bytes_sent").alias("cnt_body_bytes_sent"))
+    totals = store.rollup("ip_rollup", "day").where("ip IS NULL AND service_id IS NULL AND token_used").select(
+        F.to_date("period_start_date").alias("log_date"), *R.MEASURES)
+    both = facts.unionByName(totals).groupBy("log_date", *R.MEASURES).count().where("count <> 2")
+    return sorted(r[0] for r in both.select("log_date").distinct().collect())
+
+
+def _missing_lines(outcomes: DataFrame, store: Store, dates: Column) -> DataFrame:
+    """Lines that neither facts nor rejects hold. A line's date follows from
+    its text, so a stored copy lies in the partitions that ``dates`` selects."""
+    keys = ["file_name", "line_number", "line_checksum"]
+    rejects = store.rejects().withColumn("line_checksum", lf.line_checksum(F.col("line")))
+    stored = store.facts().where(dates).select(*keys).unionByName(
+        rejects.where(dates | F.col("log_date").isNull()).select(*keys))
+    lines = outcomes.withColumn("line_checksum", lf.line_checksum(F.col("line")))
+    return lines.join(stored, keys, "left_anti").drop("line_checksum")
+
+
+def _import_missing(log_lines: DataFrame, services, tokens: DataFrame, endpoints: DataFrame, store: Store,
+                    dates: Column | None = None, check_all: bool = False) -> list[dt.date]:
+    """Add the lines that the store lacks and bring rollups and manifest in line.
+
+    ``dates`` restricts the import to some values of ``log_date``; malformed
+    lines have none and are always taken. New rows are appended, so a stop
+    can't lose stored ones, and a line is looked up before it is added, so a
+    further run can't double it. Before that, the dates and files at hand
+    are noted in the store; the note goes once all tables agree. ``check_all``
+    also finds dates and files that fall behind without a note. Returns the
+    dates whose rollups were refreshed.
     """
-    rules = as_rules(services)
-    mark = R.high_water_mark(store.rollup("ip_rollup", "day")).first()["first_day_to_import"]
-    date = F.to_date("time_local")
-    window = date < F.lit(FL.as_date(today))
-    if mark is not None:
-        window = window & (date >= F.lit(FL.as_date(mark)))
-    # One parse of the log; only lines of the new days are kept (and
-    # checkpointed: they are a small slice and feed three steps).
-    outcomes = FX.line_outcomes(log_lines, rules, keep_line=True)
-    selected = outcomes.where((F.col("outcome") != "malformed") & window).checkpoint(eager=True)
-    new_facts = FL.skip_stored_lines(FX.facts_from_outcomes(selected, tokens), store.facts())
-    new_facts = new_facts.checkpoint(eager=True)
-    days = sorted(r["log_date"] for r in new_facts.select("log_date").distinct().collect())
-    if days:
-        store.write_facts(new_facts, replace_dates=True)
-        refresh_days(store, days, endpoints)
-        touched_files = selected.select("file_name").distinct()
-        lines_of_files = log_lines.join(touched_files, "file_name", "left_semi")
-        facts_of_files = store.facts().join(touched_files, "file_name", "left_semi")
-        fresh = FX.file_manifest(lines_of_files, facts_of_files)
-        kept = store.manifest().join(touched_files, "file_name", "left_anti")
-        store.write_manifest(_materialized(kept.unionByName(fresh)))
+    outcomes = FX.line_outcomes(log_lines, services, keep_line=True).withColumn("log_date", F.to_date("time_local"))
+    if dates is not None:
+        outcomes = outcomes.where(dates | (F.col("outcome") == "malformed"))
+    missing = _missing_lines(outcomes, store, F.lit(True) if dates is None else dates).checkpoint(eager=True)
+    accepted_on = F.when(F.col("outcome") == "accepted", F.col("log_date")).alias("log_date")
+    store.note_pending(missing.select(accepted_on, "file_name").distinct())
+    store.append("facts", FX.facts_from_outcomes(missing.drop("log_date"), tokens))
+    store.append("rejects", FX.rejects_from_outcomes(missing.drop("log_date")))
+    pending = store.pending().checkpoint(eager=True)
+    days = {r[0] for r in pending.select("log_date").distinct().collect()} - {None}
+    if check_all:
+        days.update(stale_days(store))
+    refresh_days(store, days, endpoints)
+    files = (log_lines if check_all else pending.where("file_name IS NOT NULL")).select("file_name").distinct()
+    fresh = FX.file_manifest(log_lines.join(files, "file_name", "left_semi"), store.facts().join(files, "file_name", "left_semi"))
+    kept = store.manifest().join(files, "file_name", "left_anti")
+    store.write_manifest(kept.unionByName(fresh).checkpoint(eager=True))
+    store.clear_pending()
+    return sorted(days)
+
+
+def import_new_days(log_lines: DataFrame, services: DataFrame, tokens: DataFrame, endpoints: DataFrame, store: Store,
+                    today: dt.date, late_days: int | None = None) -> DataFrame:
+    """Daily increment: import the complete days before ``today``, refresh the
+    touched periods and advance the manifest.
+
+    Lines already stored are skipped, so a rerun changes nothing, a run that
+    was interrupted is finished by the next one, and a line that was logged
+    late still counts on its own day. With ``late_days``, lines dated more
+    than that many days before the high-water mark of the stored rollup are
+    left alone; it saves looking them up when ``log_lines`` holds old files.
+    Returns the stored address rollup.
+    """
+    window = F.col("log_date") < F.lit(FL.as_date(today))
+    if late_days is not None:
+        mark = R.high_water_mark(store.rollup("ip_rollup", "day")).first()["first_day_to_import"]
+        unfinished = store.pending().agg(F.min("log_date")).first()[0]
+        if mark is not None:
+            first = min(FL.as_date(mark) - dt.timedelta(late_days), unfinished or dt.date.max)
+            window = window & (F.col("log_date") >= F.lit(first))
+    _import_missing(log_lines, as_rules(services), tokens, endpoints, store, window)
     return store.rollup("ip_rollup")
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Cut lineage (reliable checkpoint in the shared checkpoint folder)
-    before overwriting a table the plan reads from."""
-    return df.checkpoint(eager=True)
+def repair_import(log_lines: DataFrame, services: DataFrame, tokens: DataFrame, endpoints: DataFrame,
+                  store: Store) -> DataFrame:
+    """Finish an import that stopped anywhere: afterwards all tables equal those of a full import.
+
+    Returns each date that lacked requests or rollup rows, with the requests
+    stored before and those added. A further run finds none.
+    """
+    def requests(alias: str) -> DataFrame:
+        return store.facts().groupBy("log_date").agg(F.count(F.lit(1)).alias(alias))
+
+    before = requests("stored_requests").checkpoint(eager=True)
+    days = _import_missing(log_lines, as_rules(services), tokens, endpoints, store, check_all=True)
+    stored = F.coalesce("stored_requests", F.lit(0)).cast("bigint")
+    return requests("now").where(F.col("log_date").isin(days)).join(before, "log_date", "left").select(
+        "log_date", stored.alias("stored_requests"), (F.col("now") - stored).alias("added_requests"))
+
+
+def _replace_lines(store: Store, name: str, rows: DataFrame, dates: Iterable[dt.date | None]) -> None:
+    """Rewrite some dates of a line table from rows that may be read from it."""
+    store.replace_dates(name, rows.checkpoint(eager=True), dates)
+
+
+def _on(dates: Iterable[dt.date | None]) -> Column:
+    """Whether a row's log_date is one of ``dates``, of which one may be None."""
+    known = [d for d in dates if d]
+    return F.coalesce(F.col("log_date").isin(known), F.lit(None in dates))
+
+
+def withdraw_files(files: DataFrame, endpoints: DataFrame, store: Store) -> DataFrame:
+    """Take the log files named in ``files`` (``file_name``) out of all stored tables.
+
+    Only dates with lines of these files are rewritten; a period without any
+    request left has no row. Returns the requests removed and remaining on
+    each date; withdrawing the same files again changes nothing.
+    """
+    files = files.select("file_name").distinct().withColumn("_gone", F.lit(True)).checkpoint(eager=True)
+    gone = F.coalesce("_gone", F.lit(False))
+    marked = {name: rows.join(files, "file_name", "left").withColumn("_gone", gone)
+              for name, rows in (("facts", store.facts()), ("rejects", store.rejects()))}
+    report = (marked["facts"].groupBy("log_date")
+              .agg(F.count_if("_gone").alias("removed_requests"), F.count_if(~F.col("_gone")).alias("remaining_requests"))
+              .where("removed_requests > 0").checkpoint(eager=True))
+    store.note_pending(report.select("log_date", F.lit(None).cast("string").alias("file_name")))
+    for name, rows in marked.items():
+        dates = {r[0] for r in rows.where("_gone").select("log_date").distinct().collect()}
+        if dates:
+            _replace_lines(store, name, rows.where(_on(dates) & ~F.col("_gone")).drop("_gone"), dates)
+    days = {r[0] for r in store.pending().select("log_date").distinct().collect()} - {None}
+    refresh_days(store, days, endpoints)
+    store.write_manifest(store.manifest().join(files, "file_name", "left_anti").checkpoint(eager=True))
+    store.clear_pending()
+    return report
 
 
 def backfill_endpoints(store: Store, new_endpoints: DataFrame) -> DataFrame:
@@ -176,16 +274,18 @@ def reclassify(log_lines: DataFrame, services: DataFrame, tokens: DataFrame, end
         return changes
     lost = moved.where(new.isNull()).select(*keys)
     kept = moved.where(new.isNotNull()).withColumn("service_id", new).drop("_new")
-    new_rejects = FX.distinct_lines(log_lines.join(lost, keys, "left_semi").select(*keys, "line")).withColumn(
-        "reject_reason", F.lit("no_service"))
-    all_rejects = rejects.join(gained.select(*keys), keys, "left_anti").unionByName(new_rejects).checkpoint(eager=True)
-    # A date can lose all its requests, which only replacing the whole table shows.
-    whole = not lost.isEmpty()
-    dates = moved.select("log_date").union(gained.select("log_date")).distinct()
-    touched = facts if whole else facts.join(dates, "log_date", "left_semi")
-    corrected = (touched.join(moved.select(*keys), keys, "left_anti").select(*FX.FACT_COLUMNS)
-                 .unionByName(kept.select(*FX.FACT_COLUMNS)).unionByName(gained.select(*FX.FACT_COLUMNS)))
-    store.write_facts(corrected.checkpoint(eager=True), replace_dates=not whole)
-    store.write_rejects(all_rejects)
-    build_rollups(store, store.facts(), endpoints)
+    new_rejects = FX.distinct_lines(log_lines.join(lost, keys, "left_semi").select(*keys, "line")).join(
+        moved.select(*keys, "log_date"), keys).withColumn("reject_reason", F.lit("no_service"))
+    dates = {r[0] for r in moved.select("log_date").union(gained.select("log_date")).distinct().collect()}
+    store.note_pending(moved.select("log_date").union(gained.select("log_date")).distinct()
+                       .withColumn("file_name", F.lit(None).cast("string")))
+    others = facts.where(_on(dates)).join(moved.select(*keys), keys, "left_anti")
+    corrected = (others.select(*FX.FACT_COLUMNS).unionByName(kept.select(*FX.FACT_COLUMNS))
+                 .unionByName(gained.select(*FX.FACT_COLUMNS)))
+    still = rejects.where(_on(dates)).join(gained.select(*keys), keys, "left_anti")
+    new_rejects = still.unionByName(new_rejects.select(*still.columns)).checkpoint(eager=True)
+    _replace_lines(store, "facts", corrected, dates)
+    store.replace_dates("rejects", new_rejects, dates)
+    refresh_days(store, dates, endpoints)
+    store.clear_pending()
     return changes

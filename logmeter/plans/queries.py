@@ -115,7 +115,7 @@ def quarantine_rejected_lines(spark, tables_dir):
     c = Context(spark, tables_dir)
     store = c.store("rejects")
     store.write_rejects(FX.rejected_lines(c.t.log_lines, c.rules))
-    return store.rejects()
+    return store.rejects().drop("log_date")
 
 
 def reject_reason_counts(spark, tables_dir):

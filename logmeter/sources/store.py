@@ -3,19 +3,24 @@
 Layout below one root folder:
 
 * ``facts/log_date=.../``                 accepted requests
-* ``rejects/``                            lines not accepted, with reasons
+* ``rejects/log_date=.../``               lines not accepted, with reasons
+* ``pending/``                            dates and files of an import not yet finished
 * ``{ip,endpoint,token}_rollup/period_level=.../period=.../``
   hour and day rows by date, month rows by month, year rows by year
 * ``manifest/``                           one row per imported file
 
 Rollup partitions are replaced with dynamic partition overwrite, so a job
-that recomputes some periods rewrites exactly those partitions. Writes are
-not atomic across tables; jobs write the manifest last, so an interrupted
-import is repeated from the facts on the next run.
+that recomputes some periods rewrites exactly those partitions; a partition
+that no longer has rows is overwritten with an empty file. Writes are not
+atomic across tables: an import notes its dates and files before it adds
+facts and clears the note at its end, so that the next run finishes the work.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +57,10 @@ FACT_SCHEMA = _struct({"file_name": S, "line_number": L, "line_checksum": S,
                        "method": S, "request": S, "protocol": S, "status": I,
                        "body_bytes_sent": L, "http_referer": S, "http_user_agent": S,
                        "service_id": L, "unit": L, "token_id": L, "log_date": DateType()})
-REJECT_SCHEMA = _struct({"file_name": S, "line_number": L, "line": S, "reject_reason": S})
+REJECT_SCHEMA = _struct({"file_name": S, "line_number": L, "line": S, "reject_reason": S, "log_date": DateType()})
+PENDING_SCHEMA = _struct({"log_date": DateType(), "file_name": S})
+LINE_TABLES = {"facts": FACT_SCHEMA, "rejects": REJECT_SCHEMA}
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 MANIFEST_SCHEMA = _struct({"file_name": S, "first_line_checksum": S,
                            "last_read_line_checksum": S, "lines_read": L, "lines_valid": L,
                            "first_time": T, "last_time": T})
@@ -85,60 +93,92 @@ class Store:
         return exists(self.spark, self.path(name))
 
     # facts and rejects -------------------------------------------------
-    def write_facts(self, facts: DataFrame, replace_dates: bool = False,
-                    batch_id: int | None = None) -> None:
-        """Facts partitioned by log_date. The rebalance hint clusters rows by
+    def _clear(self, name: str, schema: StructType, folder: str) -> None:
+        """Leave one stored partition without rows, which a dynamic overwrite of the table cannot do."""
+        path = f"{self.path(name)}/{folder}"
+        if exists(self.spark, path):
+            columns = StructType([f for f in schema.fields if f"{f.name}=" not in folder])
+            self.spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(path)
+
+    def _write_lines(self, name: str, rows: DataFrame, mode: str = "overwrite", partitions: str = "static",
+                     batch_id: int | None = None) -> None:
+        """Rows partitioned by log_date. The rebalance hint clusters rows by
         date, so the table has about one file per date instead of one per
-        task and date, and adaptive execution splits a large day over
-        several tasks (advisory partition size) instead of one. ``replace_dates`` rewrites only the dates present
-        in ``facts``; otherwise the table is replaced. In a batched store the
-        rows go under (log_date, batch_id) and replace only that batch's."""
-        cols = list(FACT_SCHEMA.fieldNames())
+        task and date, and adaptive execution splits a large day over several
+        tasks (advisory partition size) instead of one."""
         parts = ["log_date"]
-        dynamic = replace_dates
+        rows = rows.select(*LINE_TABLES[name].fieldNames())
         if self.batched:
-            facts = facts.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            cols.append("batch_id")
+            rows = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             parts.append("batch_id")
-            dynamic = True
-        (facts.select(*cols)
-         .hint("rebalance", "log_date")
+        (rows.hint("rebalance", "log_date")
          .sortWithinPartitions("log_date", "file_name", "line_number")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-         .partitionBy(*parts).parquet(self.path("facts")))
-
-    def _read(self, name: str, schema: StructType, with_batch: bool) -> DataFrame:
+         .write.mode(mode).option("partitionOverwriteMode", partitions)
+         .partitionBy(*parts).parquet(self.path(name)))
+
+    def write_facts(self, facts: DataFrame) -> None:
+        """Replace the whole fact table."""
+        self._write_lines("facts", facts)
+
+    def write_rejects(self, rejects: DataFrame) -> None:
+        """Replace the whole table of rejected lines; malformed ones have no date."""
+        self._write_lines("rejects", rejects)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to ``facts`` or ``rejects``; stored rows are not touched."""
+        self._write_lines(name, rows, mode="append")
+
+    def replace_dates(self, name: str, rows: DataFrame, dates: Iterable[dt.date | None]) -> None:
+        """Make ``rows`` all that ``facts`` or ``rejects`` holds of ``dates``.
+
+        ``rows`` must not depend on the table itself (checkpoint it first)."""
+        filled = {r[0] for r in rows.select("log_date").distinct().collect()}
+        self._write_lines(name, rows, partitions="dynamic")
+        for date in set(dates) - filled:
+            self._clear(name, LINE_TABLES[name], f"log_date={date or NO_DATE}")
+
+    def replace_batch(self, name: str, rows: DataFrame, batch_id: int) -> list[dt.date]:
+        """Make ``rows`` all that one micro-batch stored in ``facts`` or ``rejects``.
+
+        Returns the dates on which it had rows before and has none now."""
+        before = self._read(name, with_batch=True).where(F.col("batch_id") == batch_id)
+        dates = {r[0] for r in before.select("log_date").distinct().collect()}
+        if dates:
+            dates -= {r[0] for r in rows.select("log_date").distinct().collect()}
+        self._write_lines(name, rows, partitions="dynamic", batch_id=batch_id)
+        for date in dates:
+            self._clear(name, StructType([*LINE_TABLES[name].fields, StructField("batch_id", L)]),
+                        f"log_date={date or NO_DATE}/batch_id={batch_id}")
+        return [date for date in dates if date]
+
+    def _read(self, name: str, with_batch: bool) -> DataFrame:
+        schema = LINE_TABLES[name]
         if self.batched:
-            extra = [StructField("log_date", DateType(), True)] if name == "rejects" else []
-            schema = StructType(list(schema.fields) + extra + [StructField("batch_id", L, True)])
+            schema = StructType([*schema.fields, StructField("batch_id", L, True)])
         if not self.has(name):
             df = self.spark.createDataFrame([], schema)
         else:
             df = self.spark.read.schema(schema).parquet(self.path(name))
-        if self.batched and not with_batch:
-            df = df.drop("batch_id")
-            if name == "rejects":
-                df = df.drop("log_date")
-        return df
+        return df.drop("batch_id") if self.batched and not with_batch else df
 
     def facts(self, with_batch: bool = False) -> DataFrame:
-        return self._read("facts", FACT_SCHEMA, with_batch)
-
-    def write_rejects(self, rejects: DataFrame, batch_id: int | None = None) -> None:
-        """Rejected lines. In a batched store they go under (log_date,
-        batch_id), ``log_date`` being the line's own date (NULL for
-        malformed lines), so lookups of earlier rejects prune to dates."""
-        out = rejects.select(*REJECT_SCHEMA.fieldNames(), *(["log_date"] if self.batched else []))
-        writer_parts = []
-        if self.batched:
-            out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            writer_parts = ["log_date", "batch_id"]
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*writer_parts).parquet(self.path("rejects")))
+        return self._read("facts", with_batch)
 
     def rejects(self, with_batch: bool = False) -> DataFrame:
-        return self._read("rejects", REJECT_SCHEMA, with_batch)
+        return self._read("rejects", with_batch)
+
+    # unfinished work -----------------------------------------------------
+    def note_pending(self, work: DataFrame) -> None:
+        """Note dates whose rollups, and files whose manifest rows, are about to fall behind."""
+        work.select(*PENDING_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("pending"))
+
+    def pending(self) -> DataFrame:
+        if not self.has("pending"):
+            return self.spark.createDataFrame([], PENDING_SCHEMA)
+        return self.spark.read.schema(PENDING_SCHEMA).parquet(self.path("pending"))
+
+    def clear_pending(self) -> None:
+        self.spark.createDataFrame([], PENDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.path("pending"))
 
     def write_file_stats(self, stats: DataFrame, batch_id: int) -> None:
         (stats.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
@@ -149,11 +189,13 @@ class Store:
         return self.spark.read.parquet(self.path("file_stats"))
 
     # rollups -----------------------------------------------------------
-    def write_rollup(self, name: str, rows: DataFrame, replace_periods: bool = False) -> None:
+    def write_rollup(self, name: str, rows: DataFrame, replace_periods: bool = False,
+                     emptied: Iterable[tuple[str, str]] = ()) -> None:
         """Write rollup rows partitioned by level and period.
 
         With ``replace_periods`` only the partitions present in ``rows`` are
-        rewritten (dynamic overwrite); otherwise the table is replaced.
+        rewritten (dynamic overwrite), and those of ``emptied``, pairs of
+        level and period, lose their rows; otherwise the table is replaced.
         Rows are clustered by partition (rebalance: a large period is split
         over several tasks by adaptive execution) and sorted by owner for
         Parquet min/max statistics.
@@ -166,6 +208,8 @@ class Store:
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if replace_periods else "static")
          .partitionBy("period_level", "period").parquet(self.path(name)))
+        for level, period in emptied:
+            self._clear(name, ROLLUP_SCHEMAS[name], f"period_level={level}/period={period}")
 
     def rollup(self, name: str, level: str | None = None, period_prefixes=None) -> DataFrame:
         """Rollup rows, optionally of one level and of periods whose storage

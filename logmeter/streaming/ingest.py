@@ -99,13 +99,11 @@ class BatchImporter:
         outcomes = _unseen(outcomes, store, batch_id).checkpoint(eager=True)
         lines = outcomes.select("file_name", "line_number", "line")
         facts = FX.facts_from_outcomes(outcomes.drop("log_date"), tokens)
-        store.write_facts(facts, batch_id=batch_id)
-        rejects = outcomes.where(F.col("outcome") != "accepted").select(
-            "file_name", "line_number", "line", F.col("outcome").alias("reject_reason"), "log_date")
-        store.write_rejects(rejects, batch_id=batch_id)
+        emptied = store.replace_batch("facts", facts, batch_id)
+        store.replace_batch("rejects", FX.rejects_from_outcomes(outcomes), batch_id)
         new_facts = store.facts(with_batch=True).where(F.col("batch_id") == batch_id)
         if self.maintain_rollups:
-            days = sorted(r[0] for r in new_facts.select("log_date").distinct().collect())
+            days = {r[0] for r in new_facts.select("log_date").distinct().collect()}.union(emptied)
             endpoints = read_table(spark, self.tables_dir, "endpoints")
             jobs.refresh_days(store, days, endpoints)
         store.write_file_stats(_file_stats(lines, new_facts), batch_id)
