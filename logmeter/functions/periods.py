@@ -9,6 +9,8 @@ shift a wall-clock hour around a daylight-saving change.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,3 +99,31 @@ def ntz_literal(value) -> Column:
     else:
         text = str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def fewest_periods(start: dt.datetime, end: dt.datetime) -> dict[str, list[dt.datetime]]:
+    """The fewest years, months, days and hours that make up [start, end), as their starts by level.
+
+    Both bounds must be full hours. At each point the longest period that
+    begins there and fits is taken; as periods nest, no choice is shorter.
+    """
+    if any(t != t.replace(minute=0, second=0, microsecond=0) for t in (start, end)):
+        raise ValueError("a range of stored periods begins and ends on a full hour")
+    out: dict[str, list[dt.datetime]] = {level: [] for level in LEVELS}
+    while start < end:
+        month = start.replace(day=1, hour=0) + dt.timedelta(32)
+        for level, first, after in (
+                ("year", start.replace(month=1, day=1, hour=0), start.replace(year=start.year + 1, month=1, day=1, hour=0)),
+                ("month", start.replace(day=1, hour=0), month.replace(day=1)),
+                ("day", start.replace(hour=0), start.replace(hour=0) + dt.timedelta(1)),
+                ("hour", start, start + dt.timedelta(hours=1))):
+            if first == start and after <= end:
+                out[level].append(start)
+                start = after
+                break
+    return out
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from one full hour to another, by wall clock."""
+    return F.date_diff(F.to_date(end), F.to_date(start)) * 24 + F.hour(end) - F.hour(start)

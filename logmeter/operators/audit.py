@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .facts import line_outcomes
-from .parse import distinct_lines
+from ..functions import logformat as lf
+from ..sources.logs import spread_lines
+from .classify import as_rules
+from .facts import classified_requests, line_outcomes
+from .parse import distinct_lines, parse_access_log
+from .rule_index import first_match
 from .tokens import resolve_tokens
 
 
@@ -65,3 +69,46 @@ def file_overlap_days(log_lines: DataFrame, services_or_rules) -> DataFrame:
                     F.coalesce("days", F.array().cast("array<struct<log_date:date,lines:bigint>>")).alias("days"))
             .withColumns({"late_lines": before(F.col("rotation_day")),
                           "overdue_lines": before(F.date_sub("rotation_day", 1))}))
+
+
+def service_error_rates(log_lines: DataFrame, services_or_rules) -> DataFrame:
+    """Per day and service, how many requests failed and for how many clients, static assets left out."""
+    rules = as_rules(services_or_rules)
+    parsed = parse_access_log(spread_lines(log_lines)).where("reject_reason IS NULL OR reject_reason = 'status'")
+    requests = distinct_lines(
+        parsed.where(~F.col("request").rlike(lf.STATIC_ASSET))
+        .select("file_name", "line_number", F.to_date("time_local").alias("day"), "status", "remote_addr",
+                rules.match(F.col("request")).alias("service_id"))).where("service_id IS NOT NULL")
+    client, server = F.col("status").between(400, 499), F.col("status").between(500, 599)
+    return (requests.groupBy("day", "service_id")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(client).alias("client_errors"),
+                 F.count_if(server).alias("server_errors"),
+                 (F.count_if(client | server) / F.count(F.lit(1))).alias("error_rate"),
+                 F.count_distinct(F.when(client | server, F.col("remote_addr"))).alias("failing_clients")))
+
+
+def hidden_service_rules(log_lines: DataFrame, services_or_rules) -> DataFrame:
+    """How many requests of one rule a later rule matches too, and how many that later rule wins at all."""
+    rules = as_rules(services_or_rules)
+    requests = classified_requests(log_lines, rules)
+    wins = requests.groupBy(F.col("service_id").alias("hidden_service_id")).agg(F.count(F.lit(1)).alias("hidden_wins"))
+    matching = F.array(*[F.when(F.col("request").rlike(pattern), F.lit(sid).cast("bigint")) for sid, pattern in rules.positive])
+    later = F.filter(matching, lambda sid: sid > F.col("service_id"))
+    return (requests.where("service_id > 0").select("service_id", F.explode(later).alias("hidden_service_id"))
+            .groupBy("service_id", "hidden_service_id").agg(F.count(F.lit(1)).alias("requests"))
+            .join(wins, "hidden_service_id", "left")
+            .select("service_id", "hidden_service_id", "requests", F.coalesce("hidden_wins", F.lit(0)).cast("bigint").alias("hidden_wins")))
+
+
+def preview_rules(log_lines: DataFrame, services_or_rules, new_rules: DataFrame) -> DataFrame:
+    """What rules tried before the present ones would take: requests, units and clients by present service.
+
+    ``new_rules`` has ``rule`` and ``pattern``; there may be thousands.
+    """
+    rules = as_rules(services_or_rules)
+    requests = distinct_lines(
+        parse_access_log(spread_lines(log_lines)).where("reject_reason IS NULL")
+        .select("file_name", "line_number", "request", "unit", "remote_addr"))
+    return (first_match(requests, new_rules)
+            .groupBy("rule", rules.match(F.col("request")).alias("old_service_id"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("unit").alias("units"), F.count_distinct("remote_addr").alias("clients")))

@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.periods import calendar, check_level, ntz_literal, period_start, step
+from ..functions.periods import calendar, check_level, hours_between, ntz_literal, period_end, period_start, step
+from .rollups import MEASURES
 
 TIMELINE_MEASURES = ("requests", "units", "body_bytes_sent")
 _FROM_ROLLUP = {"requests": "cnt_requests", "units": "cnt_units", "body_bytes_sent": "cnt_body_bytes_sent"}
@@ -485,3 +486,34 @@ def zero_filled_daily_usage(ip_rollup: DataFrame, services: DataFrame, first_day
             .select("service_id", F.col("period_start_date").alias("interval"), *rollup_measures(ip_rollup)))
     filled = densify(rows, services.select("service_id"), ["service_id"], start, end, "day")
     return filled.select(F.to_date("interval").alias("day"), "service_id", *TIMELINE_MEASURES)
+
+
+def usage_of_range(rows: DataFrame, owners: list[str]) -> DataFrame:
+    """Requests, units and bytes per owner from the rows of ``Store.usage_between``."""
+    return rows.groupBy(*owners).agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+
+
+def billing_period_usage(endpoint_rollup: DataFrame, endpoints: DataFrame, hours: int = 720) -> DataFrame:
+    """Usage per endpoint and billing period of ``hours`` hours, all services together.
+
+    An endpoint's first period starts at the first full hour at or after its
+    ``start_date``. Day rows answer for all days that lie in one period; only
+    for days on which a period ends are hour rows needed.
+    """
+    hour = period_start(F.col("start_date"), "hour")
+    first = F.when(hour < F.col("start_date"), period_end(hour, "hour")).otherwise(hour)
+    anchors = endpoints.where("start_date IS NOT NULL").select("endpoint_id", first.alias("_first"))
+    rows = endpoint_rollup.where("service_id IS NULL AND period_level IN ('day', 'hour')").join(anchors, "endpoint_id")
+    day = F.col("period_start_date").cast("date").cast("timestamp_ntz")
+    since = hours_between(F.col("_first"), day)
+    # Nothing is credited before the first period.
+    begins = F.greatest(F.floor(since / hours), F.lit(0))
+    ends = F.floor((since + 23) / hours)
+    number = F.when(F.col("period_level") == "day", begins).otherwise(
+        F.floor(hours_between(F.col("_first"), F.col("period_start_date")) / hours))
+    start = F.col("_first") + F.make_dt_interval(hours=(F.col("_number") * hours).cast("int"))
+    return (rows.where((F.col("period_level") == "day") == (begins == ends)).withColumn("_number", number)
+            .groupBy("endpoint_id", start.alias("period_start_date"))
+            .agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+            .select("endpoint_id", "period_start_date",
+                    (F.col("period_start_date") + F.make_dt_interval(hours=F.lit(hours))).alias("period_end_date"), *MEASURES))

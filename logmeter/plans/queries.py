@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import attribution as AT
 from ..operators import audit as AU
 from ..operators import billing as B
+from ..operators import clients as CL
 from ..operators import dimensions as D
 from ..operators import facts as FX
 from ..operators import files as FL
@@ -470,3 +471,36 @@ def token_usage_by_service(spark, tables_dir, month=dt.date(2024, 2, 1)):
              .select("token_id", "service_id", F.to_date("_day").alias("day")))
     return every.join(used, ["token_id", "service_id", "day"], "left").select(
         "token_id", "service_id", "day", F.coalesce("cnt_requests", F.lit(0)).cast("bigint").alias("requests"))
+
+
+def billing_period_usage(spark, tables_dir):
+    """Usage per endpoint and billing period of 30 days, from the stored endpoint rollup."""
+    c = Context(spark, tables_dir)
+    return RP.billing_period_usage(_stored(c, "endpoint_rollup", c.endpoint_rollup(("hour", "day"))), c.t.endpoints)
+
+
+def client_usage_between(spark, tables_dir, start=dt.datetime(2023, 12, 30, 7), end=dt.datetime(2024, 3, 3, 18)):
+    """Usage per client address in a range of any hours, from as few stored periods as make it up."""
+    c = Context(spark, tables_dir)
+    store = c.store("ip_rollup")
+    store.write_rollup("ip_rollup", c.ip_rollup())
+    rows = store.usage_between("ip_rollup", start, end).where("ip IS NOT NULL AND service_id IS NULL AND token_used")
+    return RP.usage_of_range(rows, ["ip"])
+
+
+def trailing_active_clients(spark, tables_dir, days=28):
+    """Writes the daily client sketches; returns the clients of the days up to each date."""
+    c = Context(spark, tables_dir)
+    path = fresh_folder(spark, "client-sketches")
+    CL.daily_client_sketches(c.measures()).write.parquet(path)
+    return CL.active_clients(spark.read.parquet(path), days)
+
+
+def service_error_rates(spark, tables_dir):
+    c = Context(spark, tables_dir)
+    return AU.service_error_rates(c.t.log_lines, c.rules)
+
+
+def hidden_service_rules(spark, tables_dir):
+    c = Context(spark, tables_dir)
+    return AU.hidden_service_rules(c.t.log_lines, c.rules)

@@ -44,25 +44,27 @@ def scan_logs(spark: SparkSession, paths) -> DataFrame:
     if isinstance(paths, str):
         paths = [paths]
     raw = (spark.read.option("lineSep", "\n").text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"),
+           .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.col("value").alias("line")))
     return number_split_lines(raw)
 
 
 def number_split_lines(raw: DataFrame) -> DataFrame:
-    """Number (file_name, _block, line) rows of a text read, 1-based per file.
+    """Number (file_name, _path, _block, line) rows of a text read, 1-based per file.
+
+    Files of one name in different folders are different files.
 
     Rows of one split arrive in file order and contiguously, so a row's
     number is its offset inside its split plus the line count of the file's
     earlier splits.
     """
     raw = raw.withColumn("_id", F.monotonically_increasing_id())
-    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "_block", "_first",
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = raw.join(offsets, ["file_name", "_block"])
+    numbered = raw.join(offsets, ["_path", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_number"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType, DateType)
 
-from ..functions.periods import period_label
+from ..functions.periods import fewest_periods, ntz_literal, period_label
 from ..operators import rollups as R
 
 S, L, I, B, T = StringType(), LongType(), IntegerType(), BooleanType(), TimestampNTZType()
@@ -227,6 +227,21 @@ class Store:
             df = df.where(cond)
         return df.select(*cols)
 
+    def usage_between(self, name: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+        """Rollup rows that add up to the range [start, end), bounds on full hours.
+
+        They are those of the fewest years, months, days and hours that make
+        up the range, and only their partitions are read."""
+        cond = F.lit(False)
+        for level, starts in fewest_periods(start, end).items():
+            if starts:
+                label = {"year": "%Y", "month": "%Y-%m"}.get(level, "%Y-%m-%d")
+                cond = cond | ((F.col("period_level") == level) & F.col("period").isin(sorted({s.strftime(label) for s in starts}))
+                               & F.col("period_start_date").isin([ntz_literal(s) for s in starts]))
+        if not self.has(name):
+            return self.rollup(name)
+        return self.spark.read.schema(ROLLUP_SCHEMAS[name]).parquet(self.path(name)).where(cond).select(*ROLLUP_COLUMNS[name])
+
     # manifest ----------------------------------------------------------
     def write_manifest(self, manifest: DataFrame) -> None:
         manifest.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("overwrite").parquet(

@@ -57,6 +57,7 @@ def text_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder).select(F.col("_metadata.file_name").alias("file_name"),
+                                      F.col("_metadata.file_path").alias("_path"),
                                       F.col("_metadata.file_block_start").alias("_block"),
                                       F.col("value").alias("line"))
 
