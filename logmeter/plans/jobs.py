@@ -93,7 +93,7 @@ def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) ->
                 rows = rows.unionByName(sums.checkpoint(eager=True))
             label = period_label(F.col("period_level"), F.col("period_start_date"))
             filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
-            store.write_rollup(name, rows, replace_periods=True, emptied=sorted(touched - filled))
+            store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled)
     finally:
         hourly.unpersist()
 

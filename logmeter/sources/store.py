@@ -93,12 +93,23 @@ class Store:
         return exists(self.spark, self.path(name))
 
     # facts and rejects -------------------------------------------------
-    def _clear(self, name: str, schema: StructType, folder: str) -> None:
-        """Leave one stored partition without rows, which a dynamic overwrite of the table cannot do."""
-        path = f"{self.path(name)}/{folder}"
-        if exists(self.spark, path):
-            columns = StructType([f for f in schema.fields if f"{f.name}=" not in folder])
-            self.spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(path)
+    def _clear(self, name: str, schema: StructType, keys: list[str], stale: set[tuple]) -> None:
+        """Leave stored partitions without rows, which a dynamic overwrite of the table cannot do.
+
+        ``stale`` has a value for each partition column in ``keys``; one job
+        finds which of these partitions hold rows at all."""
+        if not stale or not self.has(name):
+            return
+        cond = F.lit(True)
+        for i, key in enumerate(keys):
+            values = {part[i] for part in stale}
+            cond = cond & F.coalesce(F.col(key).isin(list(values - {None})), F.lit(None in values))
+        held = self.spark.read.schema(schema).parquet(self.path(name)).where(cond).select(*keys).distinct().collect()
+        columns = StructType([f for f in schema.fields if f.name not in keys])
+        for part in {tuple(r) for r in held} & stale:
+            folder = "/".join(f"{key}={NO_DATE if value is None else value}" for key, value in zip(keys, part))
+            (self.spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path(name)}/{folder}"))
 
     def _write_lines(self, name: str, rows: DataFrame, mode: str = "overwrite", partitions: str = "static",
                      batch_id: int | None = None) -> None:
@@ -134,8 +145,7 @@ class Store:
         ``rows`` must not depend on the table itself (checkpoint it first)."""
         filled = {r[0] for r in rows.select("log_date").distinct().collect()}
         self._write_lines(name, rows, partitions="dynamic")
-        for date in set(dates) - filled:
-            self._clear(name, LINE_TABLES[name], f"log_date={date or NO_DATE}")
+        self._clear(name, LINE_TABLES[name], ["log_date"], {(date,) for date in set(dates) - filled})
 
     def replace_batch(self, name: str, rows: DataFrame, batch_id: int) -> list[dt.date]:
         """Make ``rows`` all that one micro-batch stored in ``facts`` or ``rejects``.
@@ -146,9 +156,8 @@ class Store:
         if dates:
             dates -= {r[0] for r in rows.select("log_date").distinct().collect()}
         self._write_lines(name, rows, partitions="dynamic", batch_id=batch_id)
-        for date in dates:
-            self._clear(name, StructType([*LINE_TABLES[name].fields, StructField("batch_id", L)]),
-                        f"log_date={date or NO_DATE}/batch_id={batch_id}")
+        schema = StructType([*LINE_TABLES[name].fields, StructField("batch_id", L)])
+        self._clear(name, schema, ["log_date", "batch_id"], {(date, batch_id) for date in dates})
         return [date for date in dates if date]
 
     def _read(self, name: str, with_batch: bool) -> DataFrame:
@@ -208,8 +217,7 @@ class Store:
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if replace_periods else "static")
          .partitionBy("period_level", "period").parquet(self.path(name)))
-        for level, period in emptied:
-            self._clear(name, ROLLUP_SCHEMAS[name], f"period_level={level}/period={period}")
+        self._clear(name, ROLLUP_SCHEMAS[name], ["period_level", "period"], set(emptied))
 
     def rollup(self, name: str, level: str | None = None, period_prefixes=None) -> DataFrame:
         """Rollup rows, optionally of one level and of periods whose storage
