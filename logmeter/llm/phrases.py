@@ -5,7 +5,9 @@ in text order. Joining it with itself on piece and adjacent position gives
 the occurrences one word longer; they are counted by phrase, and only those
 of frequent phrases enter the next relation. Rows of a relation hold a block
 of texts each, and a piece never leaves its block, so the join needs no
-shuffle: only counts per block and phrase travel.
+shuffle: only counts per block and phrase travel. Most pairs of frequent words
+are rare, so pairs are first counted by a short hash, and by their text only
+where that count is high enough.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ MAX_WORDS = 5
 ABSORB_PERCENT = 100
 BLOCK_WORDS = 1_000_000  # words of a block, more only if one text has more
 FILTER_BITS = 27  # the filter of frequent phrases takes 2**27 bits, 16 MB, whatever their number
+RANKING_SHARES = 32  # shares of a language's phrases that are ranked apart before the last ranking
 MAP_BITS = 32768  # bits of one bitmap of bitmap_construct_agg
 UNKNOWN_LANGUAGE = "und"
 
@@ -37,6 +40,7 @@ PLAIN = bytes.maketrans(LETTERS + PIECE_ENDS + b"\t", LETTERS.lower() + b"\n" *
 BLOCKS = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.list_(pa.binary())), ("items", pa.binary())])
 BLOCK_COLUMNS = "lang string, n_words long, words array<binary>, items binary"
 COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+HASHED = pa.schema([("slot", pa.int32()), ("n", pa.int64())])
 
 
 class _Numbers(dict):
@@ -111,14 +115,44 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
             yield lang.as_py(), listed, np.frombuffer(items.as_py(), "<i4")
 
 
-def _counter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the phrases of ``length`` words of each block."""
+def _hashes(lang: str, words: np.ndarray, items: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """A 32-bit hash of each phrase, made from those of its words."""
+    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    mixed = np.full(len(first), xxhash.xxh64_intdigest(lang), np.uint64)
+    for k in range(length):
+        mixed = (mixed ^ word[items[first + k]]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.astype(np.uint32).view(np.int32)
+
+
+def _has(bitmap: np.ndarray, slots: np.ndarray, bits: int) -> np.ndarray:
+    """Which slots are set in a bitmap of 2**bits bits."""
+    slots = slots.astype(np.int64) & ((1 << bits) - 1)
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _hash_counter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the phrases of ``length`` words of each block by their hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, items in _rows(batches):
+            _, phrase, first = _windows(items, length)
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(lang, words, items, first, length)),
+                                              pa.array(np.bincount(phrase, minlength=len(first)))], schema=HASHED)
+
+    return count
+
+
+def _counter(length: int, likely: np.ndarray | None, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the phrases of ``length`` words of each block; with ``likely``, those whose hash is in it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, items in _rows(batches):
             _, phrase, first = _windows(items, length)
+            n = np.bincount(phrase, minlength=len(first))
+            if likely is not None:
+                kept = _has(likely, _hashes(lang, words, items, first, length), bits)
+                first, n = first[kept], n[kept]
             texts = pa.array(_phrases(words, items, first, length), pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(lang), len(first)), texts, pa.array(np.bincount(phrase, minlength=len(first)))], schema=COUNTS)
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(first)), texts, pa.array(n)], schema=COUNTS)
 
     return count
 
@@ -130,9 +164,7 @@ def _selector(length: int, frequent: np.ndarray, bits: int) -> Callable[[Iterato
             at, phrase, first = _windows(items, length)
             seed, digest = xxhash.xxh64_intdigest(lang.encode(), 42), xxhash.xxh64_intdigest
             slots = np.fromiter((digest(p, seed) for p in _phrases(words, items, first, length)), np.uint64, len(first))
-            slots &= np.uint64((1 << bits) - 1)
-            often = frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
-            at = at[often[phrase] == 1]
+            at = at[_has(frequent, slots, bits)[phrase]]
             # Stretches of adjacent occurrences; each keeps its words, and a gap follows it.
             begin = np.flatnonzero(np.append(True, np.diff(at) != 1)) if len(at) else at
             size = np.diff(np.append(begin, len(at)))
@@ -148,10 +180,10 @@ def _selector(length: int, frequent: np.ndarray, bits: int) -> Callable[[Iterato
     return select
 
 
-def _filter_of(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A bit set for the hash of every phrase. Others may share the bit; they are counted, and fall then."""
-    slot = F.xxhash64("lang", "phrase").bitwiseAND(F.lit((1 << bits) - 1))
-    maps = (phrases.groupBy(F.floor(slot / MAP_BITS).alias("part"))
+def _filter_of(rows: DataFrame, hashed: Column, bits: int) -> np.ndarray:
+    """A bit set for the hash of every row. Other phrases may share the bit; they are counted, and fall then."""
+    slot = hashed.cast("long").bitwiseAND(F.lit((1 << bits) - 1))
+    maps = (rows.groupBy(F.floor(slot / MAP_BITS).alias("part"))
             .agg(F.bitmap_construct_agg(slot % MAP_BITS).alias("bits")))
     frequent = np.zeros(max(1 << bits, MAP_BITS) // 8, np.uint8)
     for part, found in maps.toLocalIterator():
@@ -178,12 +210,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     totals = occurrences.groupBy("lang").agg(F.sum("n_words").alias("total"))
     found = []
     for length in range(1, max_words + 1):
-        counts = (occurrences.mapInArrow(_counter(length), "lang string, phrase string, n long")
+        likely = None
+        if length == 2:
+            hashed = occurrences.mapInArrow(_hash_counter(length), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+            likely = _filter_of(hashed.where(F.col("n") >= min_count), F.col("slot"), filter_bits)
+        counts = (occurrences.mapInArrow(_counter(length, likely, filter_bits), "lang string, phrase string, n long")
                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
         found.append(stored(counts, f"phrases-{length}").select("lang", "phrase", F.lit(length).alias("words"), "n"))
         if length == max_words or found[-1].isEmpty():
             break
-        select = _selector(length, _filter_of(found[-1], filter_bits), filter_bits)
+        select = _selector(length, _filter_of(found[-1], F.xxhash64("lang", "phrase"), filter_bits), filter_bits)
         occurrences = stored(occurrences.mapInArrow(select, BLOCK_COLUMNS), f"occurrences-{length + 1}")
     every = found[0]
     for more in found[1:]:
@@ -233,6 +269,9 @@ def collocations(docs: DataFrame, top: int, min_count: int = MIN_COUNT, max_word
               .withColumn("lower", exact["l"] * exact["r"]).withColumn("score", F.expr("upper DIV lower")))
     weakest = scored.groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(
         F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each share of a language first, so that no task ranks all phrases of one.
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    shares = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(RANKING_SHARES))).orderBy(*order)
+    best = weakest.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= top)
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
