@@ -7,6 +7,7 @@ inside a tag. Inline elements are part of the text of the block around them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
@@ -46,6 +47,7 @@ def parse(page: str) -> Node:
     """The tree of a page. Texts have character references decoded and white space collapsed."""
     root = Node("")
     stack, text, at = [root], [], 0
+    skipped: Counter[str] = Counter()  # open elements too deep for the stack
 
     def flush() -> None:
         if text:
@@ -71,9 +73,13 @@ def parse(page: str) -> Node:
                 text.append(" ")
         elif closing:
             flush()
+            if skipped[tag]:
+                skipped[tag] -= 1
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
+                    skipped.clear()
                     break
         else:
             flush()
@@ -83,8 +89,12 @@ def parse(page: str) -> Node:
             known = dict(named)
             node = Node(tag, " ".join(v for _, v in named), known.get("id", ""), known.get("role", ""))
             stack[-1].content.append(node)
-            if tag not in VOID and len(stack) < MAX_DEPTH:
+            if tag in VOID:
+                continue
+            if len(stack) < MAX_DEPTH:
                 stack.append(node)
+            else:
+                skipped[tag] += 1
     text.append(page[position:])
     flush()
     return root

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logmeter.llm import extract, licenses, toxicity, urlfilter
+from logmeter.llm import extract, licenses, toxicity, trees, urlfilter
 from logmeter.llm.queries import URL_RULES
 from logmeter.session import shared_root
 
@@ -104,7 +104,7 @@ def test_template_of_pages_with_one_title(spark):
 
 def test_names_of_wrappers_and_titles_drop_no_text():
     def text(page):
-        return extract.main_text(page, frozenset())
+        return extract.main_text(page)
 
     story = "<p>A long story about many things.</p>"
     told = "A long story about many things."
@@ -118,6 +118,55 @@ def test_names_of_wrappers_and_titles_drop_no_text():
     assert text(f"<div>{story}</div><aside><article>Teaser</article></aside><nav>{'Menu ' * 50}</nav>") == told
 
 
+def test_sides_stay_out_whatever_their_size():
+    links = "".join(f"<li><a>A link to page {i}</a></li>" for i in range(10))
+    for page in (f"<body><main><p>One sentence.</p></main><div class='sidebar'><ul>{links}</ul></div>",
+                 f"<body><main><p>One sentence.</p><div class='sidebar'><ul>{links}</ul></div></main>",
+                 f"<body><div><p>One sentence.</p></div><div class='sidebar'><ul>{links}</ul></div>"):
+        assert extract.main_text(page) == "One sentence."
+
+
+def test_text_after_deep_nesting_stays():
+    deep = "<div>" * 260 + "deep" + "</div>" * 260
+    assert extract.main_text(f"<body><article><p>before</p>{deep}<p>after</p></article><nav>menu</nav>") == "before\n\ndeep\n\nafter"
+
+
+def test_shared_text_of_articles_stays(spark):
+    story = "<p>The same long story of a river.</p><p>It ends in the sea.</p>"
+    rows = [("http://a.b/", f"<body><div>Our shop</div><article><h1>Version {i}</h1>{story}</article>") for i in range(6)]
+    rows += [("http://c.d/", f"<body><div><h1>Version {i}</h1><div>{story}</div></div>") for i in range(6)]
+    rows += [("http://e.f/", f"<body><div id='m{i}'>Menu</div><div><h1>Chapter {i}</h1><p>It tells of {i}.</p>"
+              f"<h2>Summary</h2><p>{i} again.</p></div>") for i in range(8)]
+    found = extract.extract(spark.createDataFrame(rows, "url string, html string")).collect()
+    told = "The same long story of a river.\n\nIt ends in the sea."
+    assert sorted(r.text for r in found) == sorted(
+        2 * [f"Version {i}\n\n{told}" for i in range(6)]
+        + [f"Chapter {i}\n\nIt tells of {i}.\n\nSummary\n\n{i} again." for i in range(8)])
+
+
+def test_trees_match_as_by_trying_all_ways():
+    def best(a, b):  # the largest matching of two nodes (tag, children) with equal tags
+        def of(xs, ys):
+            if not xs or not ys:
+                return 0
+            with_first = best(xs[0], ys[0]) + of(xs[1:], ys[1:]) if xs[0][0] == ys[0][0] else 0
+            return max(with_first, of(xs[1:], ys), of(xs, ys[1:]))
+        return 1 + of(a[1], b[1])
+
+    def lines(node, depth=0):
+        return [f"{depth}{node[0]}", *(line for n in node[1] for line in lines(n, depth + 1))]
+
+    rng = random.Random(3)
+
+    def grow(depth):
+        return rng.choice("ab"), [grow(depth - 1) for _ in range(rng.randint(0, 3))] if depth else []
+
+    for _ in range(200):
+        a, b = ("", [grow(2), grow(2)]), ("", [grow(2), grow(2), grow(1)])
+        partners = [s for s in trees.slots(" ".join(lines(a)), " ".join(lines(b))) if s.isdigit()]
+        assert len(partners) == len(set(partners)) == best(a, b)
+
+
 def test_pipeline_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     kept = corpus_pipeline.run(spark, odd_dir)
