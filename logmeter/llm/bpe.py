@@ -111,19 +111,22 @@ class BytePairCodec:
         codes = np.frombuffer("".join(whole).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(t) for t in whole])
         keys = span_hashes(codes, np.append(0, ends[:-1]), ends)
-        self.whole = PerfectHash(keys, np.array(ids))
+        keys, first = np.unique(keys, return_index=True)  # a token with another's key is merged from its bytes
+        self.whole = PerfectHash(keys, np.array(ids)[first])
         self.memo = PieceMemo(self._resolve, attach_space=True)
         by_id = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             by_id[rank] = token
+        self.tokens = by_id
         self.lengths = np.array([len(t) for t in by_id])
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
 
     def _resolve(self, keys: np.ndarray, strings: list[str]) -> list[bytes]:
         whole = self.whole.find(keys).tolist()
-        return [(np.array([i] if i >= 0 else merge_bytes(s.encode(), self.ranks), "<u4")).tobytes()
-                for i, s in zip(whole, strings)]
+        return [i.to_bytes(4, "little") if i >= 0 and self.tokens[i] == piece
+                else np.array(merge_bytes(piece, self.ranks), "<u4").tobytes()
+                for i, piece in zip(whole, map(str.encode, strings))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""

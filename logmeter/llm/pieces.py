@@ -18,7 +18,7 @@ import xxhash
 
 CHUNK_CHARS = 1 << 19
 LONG_PIECE = 256  # longer pieces are keyed by XXH64 of their text
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 100_000  # of each of two generations
 BREAK, LETTER, NUMBER, SPACE, OTHER = range(5)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
@@ -123,15 +123,44 @@ def ragged_take(flat: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> n
     return flat[np.arange(total) + np.repeat(offsets - (ends - lengths), lengths)]
 
 
+def distinct_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every span the number of its string, and for every such number the first span that has it.
+
+    Equal strings have equal keys. Different strings with one key are told apart.
+    """
+    index, distinct = pd.factorize(keys)
+    first = np.empty(len(distinct), np.int64)
+    first[index[::-1]] = np.arange(len(index) - 1, -1, -1)
+    lengths, like = ends - starts, first[index]
+    differs = lengths != lengths[like]
+    compared = np.flatnonzero(~differs & (like != np.arange(len(like))))
+    unequal = (ragged_take(codes, starts[compared], lengths[compared])
+               != ragged_take(codes, starts[like[compared]], lengths[compared]))
+    if unequal.any():
+        differs[np.repeat(compared, lengths[compared])[unequal]] = True
+    others: dict[bytes, int] = {}
+    added = []
+    for i in np.flatnonzero(differs).tolist():
+        number = others.setdefault(codes[starts[i]:ends[i]].tobytes(), len(first) + len(others))
+        if number == len(first) + len(added):
+            added.append(i)
+        index[i] = number
+    return index, np.append(first, np.array(added, np.int64))
+
+
 class PieceMemo:
     """Results of pre-tokens by string, each computed once per worker.
 
     ``resolve`` gets the keys and the strings not seen before and returns a
-    result for each. The memo restarts when it holds ``MEMO_ENTRIES``.
+    result for each. When ``MEMO_ENTRIES`` are known they become the older
+    generation, whose strings stay only if they occur again. Keys only group
+    pieces: strings are compared before they share a result.
     """
 
     def __init__(self, resolve: Callable[[np.ndarray, list[str]], list], attach_space: bool):
-        self.resolve, self.attach_space, self.known = resolve, attach_space, {}
+        self.resolve, self.attach_space = resolve, attach_space
+        self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
     def look_up(self, texts: list[str]) -> tuple[list, np.ndarray, np.ndarray]:
         """The distinct pieces' results, each piece's index among them, and the pieces before each text's end."""
@@ -140,20 +169,23 @@ class PieceMemo:
         keys = span_hashes(codes, starts, ends)
         for i in np.flatnonzero(ends - starts > LONG_PIECE):
             keys[i] = xxhash.xxh64_intdigest(joined[starts[i]:ends[i]])
-        index, distinct = pd.factorize(keys)
-        found = list(map(self.known.get, distinct.tolist()))
-        new = [i for i, x in enumerate(found) if x is None]
+        index, first = distinct_spans(codes, starts, ends, keys)
+        strings = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        return self._results(keys[first], strings), index, np.searchsorted(starts, breaks)
+
+    def _results(self, keys: np.ndarray, strings: list[str]) -> list:
+        found = list(map(self.known.get, strings))
+        unknown = [i for i, x in enumerate(found) if x is None]
+        for i in unknown:
+            found[i] = self.older.get(strings[i])
+        new = [i for i in unknown if found[i] is None]
         if new:
-            where = np.empty(len(distinct), np.int64)
-            where[index[::-1]] = np.arange(len(index) - 1, -1, -1)
-            strings = [joined[starts[i]:ends[i]] for i in where[new]]
-            results = self.resolve(distinct[new], strings)
-            if len(self.known) + len(new) > MEMO_ENTRIES:
-                self.known.clear()
-            for i, result in zip(new, results):
+            for i, result in zip(new, self.resolve(keys[new], [strings[i] for i in new])):
                 found[i] = result
-            self.known.update(zip(distinct[new].tolist(), results))
-        return found, index, np.searchsorted(starts, breaks)
+        if len(self.known) + len(unknown) > MEMO_ENTRIES:
+            self.older, self.known = self.known, {}
+        self.known.update((strings[i], found[i]) for i in unknown)
+        return found
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, and the number of ids before each text's end.

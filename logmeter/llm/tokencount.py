@@ -7,13 +7,13 @@ dropped, byte-level BPE whose words end in a marked symbol.
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logmeter.llm.pieces import PieceMemo, text_chunks, texts_of
 
@@ -32,6 +32,7 @@ class WordCounter:
         with open(tokenizer_path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.normalizer = Tokenizer.from_file(tokenizer_path).normalizer
         self.special = [t["content"] for t in spec["added_tokens"] if t["special"]]
         self.inner = np.array([vocab[c] for c in byte_alphabet()])
         self.last = np.array([vocab[c + end] for c in byte_alphabet()])
@@ -88,13 +89,12 @@ class WordCounter:
         return counts
 
     def normalized(self, text: str) -> str:
-        """Lower-case NFC text; special strings become white space."""
+        """The text as the file's own normalizer changes it; special strings become white space."""
         for token in self.special:
             text = text.replace(token, "\n")
         if text.isascii():
             return text.lower()
-        # One character at a time: a capital sigma never becomes the final form.
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self.normalizer.normalize_str(text)
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens of each whole text, special strings counting one each."""

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from logmeter.llm import bpe, simple8b, tokencount, tokenstore
+from logmeter.llm import bpe, pieces, simple8b, tokencount, tokenstore
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -22,7 +22,10 @@ def tokenizer_file(name):
 def texts():
     # Made up for the test: blanks, contractions, scripts, special strings and very long words.
     odd = ["", "a", "'s it's 'story 'll\n'll ''s 've", "  a", "\n\n b", "<|endoftext|> hi<|startoftext|>é", " ", "a b 　c",
-           "l'l'l're", "a" * 3000, "ab" * 2500, "日本語 テキスト 123４５", "ΟΔΟΣ İstanbul ẞ", "\x1c\x1d x"]
+           "l'l'l're", "a" * 3000, "ab" * 2500, "日本語 テキスト 123４５", "ΟΔΟΣ İstanbul ẞ", "\x1c\x1d x", "\ua7cb a\ua7dcb \u1e9e"]
+    # Two words with one hash, in either order, in one text and in several.
+    a, b = "baadcaaaaafadabcbacaea", "acdaabbaecaeabaaaaaaac"
+    odd += [a, b, f"{b} {a} {b}", f"{a}\n{b}\n{a}"]
     rng = random.Random(1)
     return odd + ["".join(rng.choice(" \n'strevmldS1.,aé́ \t") for _ in range(rng.randint(0, 60))) for _ in range(3000)]
 
@@ -35,6 +38,17 @@ def test_byte_bpe_equals_library_and_decodes_back():
         assert codec.decode(packed) == text.encode()
 
 
+def test_words_with_one_hash_stay_apart():
+    words = ["baadcaaaaafadabcbacaea", "acdaabbaecaeabaaaaaaac"]
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    assert len(set(pieces.span_hashes(codes, np.array([0, 22]), np.array([22, 44])).tolist())) == 1
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    for order in (words, words[::-1]):
+        codec = bpe.BytePairCodec(path)
+        assert [codec.decode(codec.encode([w])[0]).decode() for w in order] == order
+        assert codec.decode(codec.encode([" ".join(order * 3)])[0]).decode() == " ".join(order * 3)
+
+
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     found = bpe.PerfectHash(keys, np.arange(5000))
