@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.periods import period_end, period_start
@@ -63,6 +63,28 @@ def monthly_charges(facts: DataFrame, endpoints: DataFrame, tokens: DataFrame, p
         "requests", "units", charged_amount(F.col("units"), F.col("_each"), F.col("_per")).alias("amount"))
 
 
+def changed_price_list(prices: DataFrame) -> DataFrame:
+    """The rows of ``split_prices`` as a price list of their own, with ids that rank changes above stored prices."""
+    rank = F.struct((F.col("source") == "change").cast("int").alias("change"), "source_id", "valid_from")
+    per_key = Window.partitionBy("service_id", "user_id").orderBy(rank)
+    own = F.col("user_id").isNotNull().cast("bigint")  # so that no own price has the id of a default one
+    return prices.select((2 * F.row_number().over(per_key) + own).alias("pricing_id"),
+                         "service_id", "user_id", "unit", "price", "valid_from", "valid_till")
+
+
+def price_change_impact(charges: DataFrame, changed: DataFrame) -> DataFrame:
+    """Every account's monthly bill under two price lists, given the charge lines of both."""
+    def bills(lines: DataFrame, now: bool) -> DataFrame:
+        amount, none = F.coalesce("amount", F.lit(0)), F.lit(0)
+        return lines.select("user_id", "period_start_date", (amount if now else none).cast("decimal(28,4)").alias("now"),
+                            (none if now else amount).cast("decimal(28,4)").alias("changed"))
+
+    now, then = (F.sum(c).cast("decimal(38,4)") for c in ("now", "changed"))
+    return (bills(charges, True).unionByName(bills(changed, False))
+            .groupBy("user_id", "period_start_date").agg(now.alias("amount_now"), then.alias("amount_changed"))
+            .withColumn("difference", (F.col("amount_changed") - F.col("amount_now")).cast("decimal(38,4)")))
+
+
 def attribution_coverage(facts: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Monthly usage per service by the channel that leads to an account: token, endpoint or none."""
     first = (endpoints.where(F.col("is_active") & F.col("start_date").isNotNull())

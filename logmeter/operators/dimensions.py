@@ -7,6 +7,9 @@ to add), so a data team can replay a day of changes in one job.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -203,6 +206,34 @@ def apply_user_updates(users: DataFrame, updates: DataFrame) -> DataFrame:
         F.coalesce("u_time", "update_time").alias("update_time"))
 
 
+def account_snapshots(users: DataFrame, updates: DataFrame, endpoints: DataFrame, tokens: DataFrame,
+                      pricing: DataFrame, times: list[dt.datetime]) -> DataFrame:
+    """Every account as it stood at each of ``times``: profile, running endpoints, valid tokens, own prices.
+
+    The profile has the updates made until then. An endpoint without a start
+    never runs; tokens and prices have open ends where a bound is NULL, but a
+    price needs a start. Accounts without any of these count 0.
+    """
+    moments = F.array(*map(ntz_literal, times))
+
+    def held(rows: DataFrame, name: str, holds) -> DataFrame:
+        return (rows.select("user_id", F.explode(F.filter(moments, holds)).alias("_at"))
+                .groupBy("user_id", "_at").agg(F.count(F.lit(1)).alias(name)))
+
+    out = reduce(DataFrame.unionByName, (
+        apply_user_updates(users, updates.where(F.col("changed_at") <= ntz_literal(at)))
+        .select(ntz_literal(at).alias("_at"), "user_id", "email", "organization", "is_paying") for at in times))
+    running = held(endpoints.where("is_active"), "endpoints", lambda at: F.col("start_date") <= at)
+    valid = held(tokens, "tokens", lambda at: (F.col("start_date").isNull() | (F.col("start_date") <= at))
+                 & (F.col("end_date").isNull() | (at < F.col("end_date"))))
+    own = held(pricing, "own_prices", lambda at: (F.col("valid_from") <= at)
+               & (F.col("valid_till").isNull() | (at < F.col("valid_till"))))
+    for counts in (running, valid, own):
+        out = out.join(counts, ["user_id", "_at"], "left")
+    return out.select(F.to_date("_at").alias("snapshot_date"), "user_id", "email", "organization", "is_paying",
+                      *(F.coalesce(n, F.lit(0).cast("bigint")).alias(n) for n in ("endpoints", "tokens", "own_prices")))
+
+
 def last_login(user_logs: DataFrame) -> DataFrame:
     """Latest 'login' (exact, case-sensitive) per user, and the number of logins."""
     return (user_logs.where(F.col("action") == "login").groupBy("user_id")

@@ -437,6 +437,22 @@ def monthly_charges(spark, tables_dir):
     return spark.read.parquet(path).drop("month")
 
 
+def price_change_impact(spark, tables_dir):
+    """Monthly bills now and after the requested price changes."""
+    c = Context(spark, tables_dir)
+    measures = c.measures().checkpoint()  # both bills charge the same requests
+    prices, _ = D.split_prices(c.t.pricing, c.t.price_changes)
+    now, changed = (B.monthly_charges(measures, c.t.endpoints, c.t.tokens, p, c.t.users)
+                    for p in (c.t.pricing, B.changed_price_list(prices)))
+    return B.price_change_impact(now, changed)
+
+
+def account_snapshots(spark, tables_dir, times=tuple(dt.datetime(2024, month, 1) for month in (1, 2, 3, 4))):
+    """All accounts as they stood at the start of each month."""
+    t = Tables(spark, tables_dir)
+    return D.account_snapshots(t.users, t.user_updates, t.endpoints, t.tokens, t.pricing, list(times))
+
+
 def attribution_coverage(spark, tables_dir):
     c = Context(spark, tables_dir)
     return B.attribution_coverage(c.measures(), c.t.endpoints)

@@ -4,6 +4,8 @@ Layout below one root folder:
 
 * ``facts/log_date=.../``                 accepted requests
 * ``rejects/log_date=.../``               lines not accepted, with reasons
+* ``packed_facts/log_date=.../packed_until=.../`` facts of many micro-batches in few files
+* ``packs/``                              per date, the last micro-batch that its packed files hold
 * ``pending/``                            dates and files of an import not yet finished
 * ``{ip,endpoint,token}_rollup/period_level=.../period=.../``
   hour and day rows by date, month rows by month, year rows by year
@@ -22,7 +24,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType, DateType)
@@ -59,6 +61,8 @@ FACT_SCHEMA = _struct({"file_name": S, "line_number": L, "line_checksum": S,
                        "service_id": L, "unit": L, "token_id": L, "log_date": DateType()})
 REJECT_SCHEMA = _struct({"file_name": S, "line_number": L, "line": S, "reject_reason": S, "log_date": DateType()})
 PENDING_SCHEMA = _struct({"log_date": DateType(), "file_name": S})
+PACKS_SCHEMA = _struct({"log_date": DateType(), "packed_until": L})
+PACKED_ROWS = 1_000_000  # a date has at most one packed file for each started million rows
 LINE_TABLES = {"facts": FACT_SCHEMA, "rejects": REJECT_SCHEMA}
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 MANIFEST_SCHEMA = _struct({"file_name": S, "first_line_checksum": S,
@@ -160,14 +164,55 @@ class Store:
         self._clear(name, schema, ["log_date", "batch_id"], {(date, batch_id) for date in dates})
         return [date for date in dates if date]
 
-    def _read(self, name: str, with_batch: bool) -> DataFrame:
+    def _packed_until(self) -> Column | None:
+        """The last packed batch of a row's date, -1 for none; None if nothing is packed."""
+        if not self.batched or not self.has("packs"):
+            return None
+        packs = (self.spark.read.schema(PACKS_SCHEMA).parquet(self.path("packs"))
+                 .groupBy("log_date").agg(F.max("packed_until")).collect())  # one row per date
+        known = F.create_map(*(F.lit(x) for row in packs for x in row))
+        return F.coalesce(known[F.col("log_date")], F.lit(-1))
+
+    def packed_lines(self, batch_id: int) -> DataFrame | None:
+        """File names and line numbers of one batch's packed facts; None if nothing is packed."""
+        if (until := self._packed_until()) is None:
+            return None
+        facts = self.facts(with_batch=True).where((F.col("batch_id") == batch_id) & (until >= batch_id))
+        return facts.select("file_name", "line_number")
+
+    def fact_files(self) -> DataFrame:
+        """The facts with the batch and the data file (``file_path``) that hold them."""
+        return self._read("facts", with_batch=True, with_file=True)
+
+    def pack_facts(self, dates: list[dt.date], until: int) -> None:
+        """Write the facts of ``dates``, all of batches up to ``until``, into few files.
+
+        Readers turn to the new files when ``packs`` names them, in one step
+        at the end. The files they replace are no longer read."""
+        rows = self.facts(with_batch=True).where(F.col("log_date").isin(dates) & (F.col("batch_id") <= until))
+        sizes = rows.groupBy("log_date").agg(F.ceil(F.count(F.lit(1)) / PACKED_ROWS).alias("_files"))
+        part = F.pmod(F.xxhash64("file_name", "line_number"), F.col("_files")).alias("_part")
+        (rows.join(sizes, "log_date").select(*rows.columns, part).repartition("log_date", "_part").drop("_part")
+         .withColumn("packed_until", F.lit(int(until)).cast("bigint"))
+         .sortWithinPartitions("log_date", "file_name", "line_number")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("log_date", "packed_until").parquet(self.path("packed_facts")))
+        (self.spark.createDataFrame([(date, int(until)) for date in dates], PACKS_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.path("packs")))
+
+    def _read(self, name: str, with_batch: bool, with_file: bool = False) -> DataFrame:
         schema = LINE_TABLES[name]
         if self.batched:
             schema = StructType([*schema.fields, StructField("batch_id", L, True)])
         if not self.has(name):
             df = self.spark.createDataFrame([], schema)
         else:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+            columns = [*schema.fieldNames(), *["_metadata.file_path"] * with_file]
+            df = self.spark.read.schema(schema).parquet(self.path(name)).select(*columns)
+            if name == "facts" and (until := self._packed_until()) is not None:
+                packed = (self.spark.read.schema(StructType([*schema.fields, StructField("packed_until", L)]))
+                          .parquet(self.path("packed_facts")).where(F.col("packed_until") == until).select(*columns))
+                df = df.where(F.col("batch_id") > until).unionByName(packed)
         return df.drop("batch_id") if self.batched and not with_batch else df
 
     def facts(self, with_batch: bool = False) -> DataFrame:

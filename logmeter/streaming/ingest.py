@@ -25,6 +25,8 @@ rollups must count, and the calendar levels include months.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +101,9 @@ class BatchImporter:
                     .withColumn("log_date", F.to_date("time_local")).checkpoint(eager=True))
         outcomes = _unseen(outcomes, store, batch_id).checkpoint(eager=True)
         lines = outcomes.select("file_name", "line_number", "line")
+        packed = store.packed_lines(batch_id)
+        if packed is not None:  # a replay: these lines are stored for good
+            outcomes = outcomes.join(packed, KEY, "left_anti").checkpoint(eager=True)
         facts = FX.facts_from_outcomes(outcomes.drop("log_date"), tokens)
         emptied = store.replace_batch("facts", facts, batch_id)
         store.replace_batch("rejects", FX.rejects_from_outcomes(outcomes), batch_id)
@@ -158,6 +163,29 @@ def stream_import(spark: SparkSession, source: DataFrame, tables_dir: str, store
     return writer.trigger(processingTime=interval).start()
 
 
+def compact_facts(store: Store) -> list[dt.date]:
+    """Pack the small files that micro-batches left, date by date; returns the dates rewritten.
+
+    Run it between batches. Rows and their batch ids stay, so the stream goes
+    on from its checkpoint and a replay of a packed batch stores nothing twice.
+    Dates that one batch or one earlier packing holds are left alone.
+    """
+    folder = F.regexp_extract("file_path", "^(.*)/", 1)
+    held = (store.fact_files().groupBy("log_date")
+            .agg(F.count_distinct(folder).alias("folders"), F.max("batch_id").alias("last")).collect())  # one row per date
+    scattered = sorted(r.log_date for r in held if r.folders > 1)
+    if scattered:
+        store.pack_facts(scattered, max(r.last for r in held))
+    return scattered
+
+
+def stored_requests(store: Store) -> DataFrame:
+    """Requests, units and data files of every stored date."""
+    return store.fact_files().groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("unit").cast("bigint").alias("units"),
+        F.count_distinct("file_path").alias("files"))
+
+
 def _run(spark: SparkSession, tables_dir: str, maintain_rollups: bool) -> Store:
     folder = fresh_folder(spark, "stream")
     store = Store(spark, f"{folder}/store", batched=True)
