@@ -34,7 +34,7 @@ def build_rollups(store: Store, facts: DataFrame, endpoints: DataFrame, levels=L
     """
     hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_rollup("ip_rollup", R.ip_rollup_from_hourly(hourly, levels), replace_periods)
+        store.write_rollup("ip_rollup", R.stored_ip_rollup(hourly, levels), replace_periods, placed=True)
         store.write_rollup("endpoint_rollup", R.endpoint_rollup(hourly, endpoints, levels), replace_periods)
         store.write_rollup("token_rollup", R.token_rollup(hourly, levels), replace_periods)
     finally:
@@ -50,8 +50,8 @@ def bulk_import(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
     tables, and a rerun rewrites identical tables. Returns the manifest.
     """
     rules = as_rules(services)
-    store.write_facts(FX.accepted_requests(log_lines, rules, tokens))
-    store.write_rejects(FX.rejected_lines(log_lines, rules))
+    store.write_facts(FX.accepted_requests(log_lines, rules, tokens), placed=True)
+    store.write_rejects(FX.rejected_lines(log_lines, rules), placed=True)
     facts = store.facts()
     build_rollups(store, facts, endpoints)
     store.write_manifest(FX.file_manifest(log_lines, facts))
@@ -82,18 +82,18 @@ def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) ->
     hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     levels = ("hour", "day")
     fresh = {"endpoint_rollup": R.endpoint_rollup(hourly, endpoints, levels), "token_rollup": R.token_rollup(hourly, levels),
-             "ip_rollup": R.ip_rollup_from_hourly(hourly, levels)}
+             "ip_rollup": R.stored_ip_rollup(hourly, levels)}
     try:
         for name, keys in OWNERS.items():
             rows = fresh[name].checkpoint(eager=True)
             for source, target in (("day", "month"), ("month", "year")):
                 others = store.rollup(name, source, labels[target]).where(
                     ~period_label(F.col("period_level"), F.col("period_start_date")).isin(labels[source]))
-                sums = R.coarsen(rows.unionByName(others), keys, source, target).select(*rows.columns)
+                sums = R.coarsen(rows.unionByName(others), keys, source, target, placed=True).select(*rows.columns)
                 rows = rows.unionByName(sums.checkpoint(eager=True))
             label = period_label(F.col("period_level"), F.col("period_start_date"))
             filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
-            store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled)
+            store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled, placed=name == "ip_rollup")
     finally:
         hourly.unpersist()
 
@@ -138,8 +138,8 @@ def _import_missing(log_lines: DataFrame, services, tokens: DataFrame, endpoints
     missing = _missing_lines(outcomes, store, F.lit(True) if dates is None else dates).checkpoint(eager=True)
     accepted_on = F.when(F.col("outcome") == "accepted", F.col("log_date")).alias("log_date")
     store.note_pending(missing.select(accepted_on, "file_name").distinct())
-    store.append("facts", FX.facts_from_outcomes(missing.drop("log_date"), tokens))
-    store.append("rejects", FX.rejects_from_outcomes(missing.drop("log_date")))
+    store.append("facts", FX.facts_from_outcomes(missing.drop("log_date"), tokens), placed=True)
+    store.append("rejects", FX.rejects_from_outcomes(missing.drop("log_date")), placed=True)
     pending = store.pending().checkpoint(eager=True)
     days = {r[0] for r in pending.select("log_date").distinct().collect()} - {None}
     if check_all:

@@ -105,8 +105,8 @@ class BatchImporter:
         if packed is not None:  # a replay: these lines are stored for good
             outcomes = outcomes.join(packed, KEY, "left_anti").checkpoint(eager=True)
         facts = FX.facts_from_outcomes(outcomes.drop("log_date"), tokens)
-        emptied = store.replace_batch("facts", facts, batch_id)
-        store.replace_batch("rejects", FX.rejects_from_outcomes(outcomes), batch_id)
+        emptied = store.replace_batch("facts", facts, batch_id, placed=True)
+        store.replace_batch("rejects", FX.rejects_from_outcomes(outcomes), batch_id, placed=True)
         new_facts = store.facts(with_batch=True).where(F.col("batch_id") == batch_id)
         if self.maintain_rollups:
             days = {r[0] for r in new_facts.select("log_date").distinct().collect()}.union(emptied)
