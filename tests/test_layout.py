@@ -35,3 +35,17 @@ def test_accepted_lines_of_a_date_and_file_lie_together(spark):
     places = (facts.withColumn("_at", F.spark_partition_id()).groupBy("log_date", "file_name")
               .agg(F.count_distinct("_at").alias("places"), F.count("*").alias("lines")))
     assert [(r.places, r.lines) for r in places.collect()] == [(1, 30)] * 3
+
+
+def test_dashboard_zeros_are_not_shuffled(spark, capsys):
+    rollup = R.endpoint_rollup_from_credits(spark.createDataFrame(
+        [(dt.datetime(2024, 2, 3, 5), 1, 2, 4, 4, 9), (dt.datetime(2024, 2, 3, 6), 1, 2, 3, 4, 9)],
+        "hour_start timestamp_ntz, endpoint_id long, service_id long, cnt_requests long, cnt_units long, cnt_body_bytes_sent long"), ("day",))
+    endpoints = spark.createDataFrame([(1, 7, True), (2, 8, True)], "endpoint_id long, user_id long, is_verified boolean")
+    services = spark.createDataFrame([(2,), (3,)], "service_id long")
+    out = RP.user_dashboards(rollup, endpoints, services, "2024-02-29")
+    assert out.count() == 56
+    assert [(r.user_id, r.service_id, r.ord, r["count"]) for r in out.where("count > 0").collect()] == [(7, 2, 2, 7)]
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Exchange")
