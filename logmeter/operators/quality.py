@@ -26,26 +26,33 @@ def _rename(df, prefix):
     return df.select(*[F.col(c).alias(f"{prefix}{c}") if c in M else F.col(c) for c in df.columns])
 
 
-def _subtotal(df: DataFrame, keys: list[str], detail: str) -> DataFrame:
-    """Rows with ``detail`` NULL that differ from the sum of their detail rows."""
-    totals = _rename(df.where(F.col(detail).isNull()), "t_").drop(detail)
-    sums = df.where(F.col(detail).isNotNull()).groupBy(*keys).agg(*_sums("s_"))
-    return totals.join(sums, keys, "left").where(_differs("t_", "s_"))
+def _either(is_total, prefixes=("t_", "s_")):
+    """Sums of the rows where ``is_total`` holds and of the others, side by side."""
+    return [F.sum(F.when(cond, F.col(m))).cast("bigint").alias(f"{prefix}{m}")
+            for prefix, cond in zip(prefixes, (is_total, ~is_total)) for m in M]
+
+
+def _subtotal(df: DataFrame, keys: list[str], detail: str, owner: str) -> DataFrame:
+    """Rows of an ``owner`` with ``detail`` NULL that differ from the sum of their detail rows."""
+    total = F.col(detail).isNull()
+    both = df.groupBy(*keys, owner).agg(F.count_if(total & F.col(owner).isNotNull()).alias("_totals"), *_either(total))
+    return both.where((F.col("_totals") > 0) & _differs("t_", "s_"))
 
 
 def _level_sum(df: DataFrame, owner: list[str]) -> DataFrame:
     """Day, month and year rows that differ from the sum of the rows one level
-    below in the same period and owner (NULL owners compare equal)."""
-    bad = None
-    for level, below in LEVEL_BELOW.items():
-        up = _rename(df.where(F.col("period_level") == level), "t_")
-        down = (df.where(F.col("period_level") == below)
-                .groupBy(period_start(F.col("period_start_date"), level).alias("period_start_date"), *owner)
-                .agg(*_sums("s_")))
-        keys = ["period_start_date", *owner]
-        part = up.join(down, [up[k].eqNullSafe(down[k]) for k in keys], "left").where(_differs("t_", "s_")).select(up["period_start_date"])
-        bad = part if bad is None else bad.unionByName(part)
-    return bad
+    below in the same period and owner (NULL owners compare equal).
+
+    Each row counts once for its own period and once for the one that holds it."""
+    start, level = F.col("period_start_date"), F.col("period_level")
+    own = F.struct(level.alias("_level"), start.alias("_start"), F.lit(True).alias("_total"))
+    above = F.lit(None)
+    for upper, below in LEVEL_BELOW.items():
+        above = F.when(level == below, F.struct(F.lit(upper).alias("_level"), period_start(start, upper).alias("_start"),
+                                                F.lit(False).alias("_total"))).otherwise(above)
+    rows = df.select(*owner, *M, F.inline(F.filter(F.array(own, above), lambda x: x.isNotNull())))
+    both = rows.groupBy("_level", "_start", *owner).agg(F.count_if("_total").alias("_totals"), *_either(F.col("_total")))
+    return both.where((F.col("_level") != "hour") & (F.col("_totals") > 0) & _differs("t_", "s_")).select("_start")
 
 
 def rollup_consistency(ip_rollup: DataFrame, endpoint_rollup: DataFrame, token_rollup: DataFrame,
@@ -53,11 +60,13 @@ def rollup_consistency(ip_rollup: DataFrame, endpoint_rollup: DataFrame, token_r
     """Violations per check: ip_subtotal, service_subtotal, level_sum,
     token_split, tokenless_le_all and endpoint_hours."""
     base = ["period_level", "period_start_date", "token_used"]
-    ip_sub = _subtotal(ip_rollup.where(F.col("ip").isNotNull()), base + ["ip"], "service_id")
+    # The checks per address share one shuffle of the address rollup.
+    by_ip = ip_rollup.select(*base, "ip", "service_id", *M).repartition("ip")
+    ip_sub = _subtotal(by_ip, base, "service_id", "ip")
     # The all-services column is a key here; -1 stands for its NULL ("all").
     svc_sub = _subtotal(ip_rollup.withColumn("service_id", F.coalesce("service_id", F.lit(-1))),
-                        base + ["service_id"], "ip")
-    level = (_level_sum(ip_rollup, ["ip", "service_id", "token_used"])
+                        base, "ip", "service_id")
+    level = (_level_sum(by_ip, ["ip", "service_id", "token_used"])
              .unionByName(_level_sum(endpoint_rollup, ["endpoint_id", "service_id"]))
              .unionByName(_level_sum(token_rollup, ["token_id", "service_id"])))
     grand = ip_rollup.where(F.col("ip").isNull() & F.col("service_id").isNull())
@@ -69,9 +78,8 @@ def rollup_consistency(ip_rollup: DataFrame, endpoint_rollup: DataFrame, token_r
         tok, ["period_level", "period_start_date"], "left")
     split_bad = split.where(_split_cond())
     keys = ["period_level", "period_start_date", "ip", "service_id"]
-    t_all = _rename(ip_rollup.where("token_used"), "a_").drop("token_used", "period_end_date")
-    t_free = _rename(ip_rollup.where(~F.col("token_used")), "f_").drop("token_used", "period_end_date")
-    le = t_free.join(t_all, [t_free[k].eqNullSafe(t_all[k]) for k in keys], "left").where(_le_cond())
+    le = by_ip.groupBy(*keys).agg(F.count_if(~F.col("token_used")).alias("_free"), *_either(F.col("token_used"), ("a_", "f_")))
+    le = le.where((F.col("_free") > 0) & _le_cond())
     credits = (endpoint_credits(ip_hours_as_hourly(ip_rollup), endpoints)
                .groupBy(F.col("hour_start").alias("period_start_date"), "endpoint_id", "service_id")
                .agg(*_sums("s_")))

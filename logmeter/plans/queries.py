@@ -233,7 +233,7 @@ def rollup_consistency_check(spark, tables_dir):
     (reliable checkpoint) instead of being recomputed per check."""
     c = Context(spark, tables_dir)
     hourly = c.hourly().checkpoint(eager=True)
-    ip = R.ip_rollup_from_hourly(hourly).checkpoint(eager=True)
+    ip = R.stored_ip_rollup(hourly).checkpoint(eager=True)
     ep = R.endpoint_rollup(hourly, c.t.endpoints).checkpoint(eager=True)
     tk = R.token_rollup(hourly).checkpoint(eager=True)
     return Q.rollup_consistency(ip, ep, tk, c.t.endpoints)

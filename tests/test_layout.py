@@ -49,3 +49,15 @@ def test_dashboard_zeros_are_not_shuffled(spark, capsys):
     out.explain()
     plan = capsys.readouterr().out
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_checks_per_address_share_a_shuffle_and_find_a_wrong_row(spark, capsys):
+    endpoints = spark.createDataFrame([], SCHEMAS["endpoints"])
+    base = hourly(spark).checkpoint()
+    wrong = (F.col("period_level") == "year") & (F.col("ip") == "10.0.0.1") & F.col("service_id").isNull() & F.col("token_used")
+    ip = R.stored_ip_rollup(base).withColumn("cnt_units", F.col("cnt_units") + F.when(wrong, 1).otherwise(0)).checkpoint()
+    out = Q.rollup_consistency(ip, R.endpoint_rollup(base, endpoints), R.token_rollup(base), endpoints)
+    found = {r.check_name: r.violations for r in out.collect()}
+    assert found == {"ip_subtotal": 1, "service_subtotal": 1, "level_sum": 1, "token_split": 0, "tokenless_le_all": 0, "endpoint_hours": 0}
+    out.explain()
+    assert "hashpartitioning(ip#" in capsys.readouterr().out
