@@ -2,7 +2,8 @@
 
 Whole pre-tokens that the vocabulary holds are found by a minimal perfect
 hash, one vectorised lookup per batch of distinct strings. The others are
-merged with a heap over their linked bytes.
+merged together, one pair in each per step; only long ones are merged one by
+one, with a heap over their linked bytes.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from logmeter.llm.pieces import PieceMemo, ragged_take, slices, span_hashes, text_chunks, texts_of
 
+WIDTHS = (8, 16, 32, 64)  # pieces of up to so many bytes are merged together
+NO_RANK = np.iinfo(np.int32).max
+
 
 def _slot(keys: np.ndarray, shift: np.ndarray, size: int) -> np.ndarray:
     mixed = (keys ^ (shift.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))) * np.uint64(0xE7037ED1A0B428DB)
@@ -95,6 +99,74 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PieceMerger:
+    """``merge_bytes`` for many short pre-tokens at once.
+
+    The pieces are the rows of a matrix of ids. Every step merges one pair in
+    each row, until no neighbours in it form a token.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.blank = max(ranks.values()) + 1  # fills rows up; part of no token
+        self.of_byte = np.array([ranks.get(bytes([b]), self.blank) for b in range(256)], np.int32)
+        pairs = np.array([(a, b, rank) for token, rank in ranks.items() for i in range(1, len(token))
+                          if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None],
+                         np.int64).reshape(-1, 3)
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
+        order = np.argsort(keys)
+        self.keys, self.merged = np.append(keys[order], -1), np.append(pairs[order, 2], NO_RANK).astype(np.int32)
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[at] == keys, self.merged[at], NO_RANK)
+
+    def _merge_rows(self, pieces: list[bytes], width: int) -> tuple[np.ndarray, list[bytes]]:
+        """The rows in the order in which they were finished, and their packed ids."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids = np.full((len(pieces), width + 1), self.blank, np.int32)
+        ids[np.arange(width + 1) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        pairs = self._pair_ranks(ids[:, :-1], ids[:, 1:])
+        rows, finished, packed = np.arange(len(pieces)), [], []
+        while len(rows):
+            at = pairs.argmin(axis=1)
+            lowest = pairs[np.arange(len(rows)), at]
+            unfinished = lowest < NO_RANK
+            if not unfinished.all():
+                done = ids[~unfinished]
+                used = done != self.blank
+                packed += slices(done[used].astype("<u4"), np.cumsum(used.sum(axis=1)))
+                finished.append(rows[~unfinished])
+                rows, ids, pairs, at, lowest = (x[unfinished] for x in (rows, ids, pairs, at, lowest))
+            if len(rows):
+                each = np.arange(len(rows))
+                ids[each, at] = lowest
+                kept = np.ones(ids.shape, bool)
+                kept[each, at + 1] = False
+                ids = ids[kept].reshape(len(rows), -1)
+                pairs = pairs[kept[:, 1:]].reshape(len(rows), -1)
+                inner = each[at < pairs.shape[1]]
+                pairs[inner, at[inner]] = self._pair_ranks(lowest[inner], ids[inner, at[inner] + 1])
+                inner = each[at > 0]
+                pairs[inner, at[inner] - 1] = self._pair_ranks(ids[inner, at[inner] - 1], lowest[inner])
+        return np.concatenate(finished), packed
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's ids as little-endian unsigned 32-bit integers."""
+        out: list[bytes] = [b""] * len(pieces)
+        groups = np.searchsorted(WIDTHS, np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        for group, width in enumerate(WIDTHS):
+            members = np.flatnonzero(groups == group)
+            if len(members):
+                order, packed = self._merge_rows([pieces[i] for i in members.tolist()], width)
+                for i, ids in zip(members[order].tolist(), packed):
+                    out[i] = ids
+        for i in np.flatnonzero(groups == len(WIDTHS)).tolist():
+            out[i] = np.array(merge_bytes(pieces[i], self.ranks), "<u4").tobytes()
+        return out
+
+
 class BytePairCodec:
     """Encoder and decoder for one file of ranks (base64 token, blank, rank)."""
 
@@ -113,6 +185,7 @@ class BytePairCodec:
         keys = span_hashes(codes, np.append(0, ends[:-1]), ends)
         keys, first = np.unique(keys, return_index=True)  # a token with another's key is merged from its bytes
         self.whole = PerfectHash(keys, np.array(ids)[first])
+        self.merger = PieceMerger(self.ranks)
         self.memo = PieceMemo(self._resolve, attach_space=True)
         by_id = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
@@ -123,10 +196,13 @@ class BytePairCodec:
         self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
 
     def _resolve(self, keys: np.ndarray, strings: list[str]) -> list[bytes]:
-        whole = self.whole.find(keys).tolist()
-        return [i.to_bytes(4, "little") if i >= 0 and self.tokens[i] == piece
-                else np.array(merge_bytes(piece, self.ranks), "<u4").tobytes()
-                for i, piece in zip(whole, map(str.encode, strings))]
+        pieces = list(map(str.encode, strings))
+        found = [i.to_bytes(4, "little") if i >= 0 and self.tokens[i] == piece else None
+                 for i, piece in zip(self.whole.find(keys).tolist(), pieces)]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(others, self.merger.merge([pieces[i] for i in others])):
+            found[i] = ids
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""

@@ -49,6 +49,15 @@ def test_words_with_one_hash_stay_apart():
         assert codec.decode(codec.encode([" ".join(order * 3)])[0]).decode() == " ".join(order * 3)
 
 
+def test_unknown_words_are_merged_together(monkeypatch):
+    codec = bpe.BytePairCodec(tokenizer_file("byte_bpe_50k.tiktoken"))
+    rng = random.Random(2)
+    words = ["".join(rng.choices("aeinrsthé日", k=rng.randint(1, 40))).encode()[:64] for _ in range(3000)] + [b"a", b"\xa9" * 64]
+    expected = [bpe.merge_bytes(word, codec.ranks) for word in words]
+    monkeypatch.setattr(bpe, "merge_bytes", None)  # words of up to 64 bytes need no merging of their own
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.merger.merge(words)] == expected
+
+
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     found = bpe.PerfectHash(keys, np.arange(5000))
