@@ -35,8 +35,8 @@ def build_rollups(store: Store, facts: DataFrame, endpoints: DataFrame, levels=L
     hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_rollup("ip_rollup", R.stored_ip_rollup(hourly, levels), replace_periods, placed=True)
-        store.write_rollup("endpoint_rollup", R.endpoint_rollup(hourly, endpoints, levels), replace_periods)
-        store.write_rollup("token_rollup", R.token_rollup(hourly, levels), replace_periods)
+        store.write_rollup("endpoint_rollup", R.stored_endpoint_rollup(hourly, endpoints, levels), replace_periods, placed=True)
+        store.write_rollup("token_rollup", R.stored_token_rollup(hourly, levels), replace_periods, placed=True)
     finally:
         hourly.unpersist()
 
@@ -81,8 +81,8 @@ def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) ->
     facts = store.facts().where(F.col("log_date").isin(days))
     hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     levels = ("hour", "day")
-    fresh = {"endpoint_rollup": R.endpoint_rollup(hourly, endpoints, levels), "token_rollup": R.token_rollup(hourly, levels),
-             "ip_rollup": R.stored_ip_rollup(hourly, levels)}
+    fresh = {"endpoint_rollup": R.stored_endpoint_rollup(hourly, endpoints, levels),
+             "token_rollup": R.stored_token_rollup(hourly, levels), "ip_rollup": R.stored_ip_rollup(hourly, levels)}
     try:
         for name, keys in OWNERS.items():
             rows = fresh[name].checkpoint(eager=True)
@@ -93,7 +93,7 @@ def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) ->
                 rows = rows.unionByName(sums.checkpoint(eager=True))
             label = period_label(F.col("period_level"), F.col("period_start_date"))
             filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
-            store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled, placed=name == "ip_rollup")
+            store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled, placed=True)
     finally:
         hourly.unpersist()
 

@@ -27,6 +27,17 @@ def test_the_stored_address_rollup_has_each_row_of_the_cube_once(spark):
     assert owners.agg(F.count_distinct("_at").alias("n")).where("n > 1").isEmpty()
 
 
+def test_stored_rollups_of_endpoints_and_tokens_lie_together_by_period(spark):
+    endpoints = spark.createDataFrame(
+        [(i, 1, "", f"10.0.0.{i % 3}", True, True, dt.datetime(2024, 1, 2), None) for i in (1, 2, 4)], SCHEMAS["endpoints"])
+    for stored, plain, owner in (
+            (R.stored_endpoint_rollup(hourly(spark), endpoints), R.endpoint_rollup(hourly(spark), endpoints), "endpoint_id"),
+            (R.stored_token_rollup(hourly(spark)), R.token_rollup(hourly(spark)), "token_id")):
+        assert stored.count() == plain.count() > 0 and stored.exceptAll(plain).isEmpty()
+        places = stored.withColumn("_at", F.spark_partition_id()).groupBy("period_level", "period_start_date", owner)
+        assert places.agg(F.count_distinct("_at").alias("n")).where("n > 1").isEmpty()
+
+
 def test_accepted_lines_of_a_date_and_file_lie_together(spark):
     line = '10.0.0.1 - - [02/Jan/2024:10:00:%02d +0000] "GET /api/x HTTP/1.1" 200 5 "-" "made up for this test"'
     lines = spark.createDataFrame([(f"f{i % 3}", i, line % (i % 60)) for i in range(90)] * 2, "file_name string, line_number long, line string")
