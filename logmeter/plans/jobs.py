@@ -194,8 +194,8 @@ def repair_import(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
 
 
 def _replace_lines(store: Store, name: str, rows: DataFrame, dates: Iterable[dt.date | None]) -> None:
-    """Rewrite some dates of a line table from rows that may be read from it."""
-    store.replace_dates(name, rows.checkpoint(eager=True), dates)
+    """Rewrite some dates of a line table from rows read from it, which lie together by date as stored."""
+    store.replace_dates(name, rows.checkpoint(eager=True), dates, placed=True)
 
 
 def _on(dates: Iterable[dt.date | None]) -> Column:
@@ -273,15 +273,15 @@ def reclassify(log_lines: DataFrame, services: DataFrame, tokens: DataFrame, end
     if changes.isEmpty():
         return changes
     lost = moved.where(new.isNull()).select(*keys)
-    kept = moved.where(new.isNotNull()).withColumn("service_id", new).drop("_new")
-    new_rejects = FX.distinct_lines(log_lines.join(lost, keys, "left_semi").select(*keys, "line")).join(
+    changed_files = F.broadcast(lost.select("file_name").distinct())
+    lost_lines = log_lines.join(changed_files, "file_name", "left_semi").join(lost, keys, "left_semi")
+    new_rejects = FX.distinct_lines(lost_lines.select(*keys, "line")).join(
         moved.select(*keys, "log_date"), keys).withColumn("reject_reason", F.lit("no_service"))
     dates = {r[0] for r in moved.select("log_date").union(gained.select("log_date")).distinct().collect()}
     store.note_pending(moved.select("log_date").union(gained.select("log_date")).distinct()
                        .withColumn("file_name", F.lit(None).cast("string")))
-    others = facts.where(_on(dates)).join(moved.select(*keys), keys, "left_anti")
-    corrected = (others.select(*FX.FACT_COLUMNS).unionByName(kept.select(*FX.FACT_COLUMNS))
-                 .unionByName(gained.select(*FX.FACT_COLUMNS)))
+    matched = facts.where(_on(dates)).withColumn("service_id", rules.match(F.col("request"))).where("service_id IS NOT NULL")
+    corrected = matched.select(*FX.FACT_COLUMNS).unionByName(gained.select(*FX.FACT_COLUMNS).hint("rebalance", "log_date"))
     still = rejects.where(_on(dates)).join(gained.select(*keys), keys, "left_anti")
     new_rejects = still.unionByName(new_rejects.select(*still.columns)).checkpoint(eager=True)
     _replace_lines(store, "facts", corrected, dates)
