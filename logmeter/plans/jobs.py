@@ -212,8 +212,8 @@ def withdraw_files(files: DataFrame, endpoints: DataFrame, store: Store) -> Data
     each date; withdrawing the same files again changes nothing.
     """
     files = files.select("file_name").distinct().withColumn("_gone", F.lit(True)).checkpoint(eager=True)
-    gone = F.coalesce("_gone", F.lit(False))
-    marked = {name: rows.join(files, "file_name", "left").withColumn("_gone", gone)
+    gone = F.coalesce("_gone", F.lit(False))  # one row per file is few, and stored rows stay together by date
+    marked = {name: rows.join(F.broadcast(files), "file_name", "left").withColumn("_gone", gone)
               for name, rows in (("facts", store.facts()), ("rejects", store.rejects()))}
     report = (marked["facts"].groupBy("log_date")
               .agg(F.count_if("_gone").alias("removed_requests"), F.count_if(~F.col("_gone")).alias("remaining_requests"))
