@@ -240,11 +240,11 @@ def backfill_endpoints(store: Store, new_endpoints: DataFrame) -> DataFrame:
     that gain rows. Returns the added rows.
     """
     ip_hours = R.ip_hours_as_hourly(store.rollup("ip_rollup", "hour"))
-    added = R.endpoint_rollup(ip_hours, new_endpoints).checkpoint(eager=True)
+    added = R.stored_endpoint_rollup(ip_hours, new_endpoints).checkpoint(eager=True)
     label = period_label(F.col("period_level"), F.col("period_start_date"))
     touched = added.select("period_level", label.alias("_part")).distinct()
     stored = store.rollup("endpoint_rollup").withColumn("_part", label)
-    kept = (stored.join(touched, ["period_level", "_part"], "left_semi").drop("_part")
+    kept = (stored.join(F.broadcast(touched), ["period_level", "_part"], "left_semi").drop("_part")
             .join(new_endpoints.select("endpoint_id"), "endpoint_id", "left_anti"))
     store.write_rollup("endpoint_rollup", kept.unionByName(added).checkpoint(eager=True), replace_periods=True)
     return added
