@@ -13,6 +13,8 @@ import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql.window import Window
 
 SPLIT_BYTES = 64 << 20
 BLOCK = 1 << 16
+BATCH_BYTES = 1 << 22
 LINES = "path string, block long, nth long, byte_offset long, line string"
 
 
@@ -78,6 +81,10 @@ class GrowingFilesReader(DataSourceStreamReader):
                 for at in range(start.get(path, 0), upto, self.split_bytes)]
 
     def read(self, partition: FileRange) -> Iterator[tuple]:
+        for batch in self.batches(partition):
+            yield from zip(*batch.to_pydict().values())
+
+    def batches(self, partition: FileRange) -> Iterator[pa.RecordBatch]:
         files, _ = _open_folder(self.folder)
         with io.BufferedReader(files.open_input_file(partition.path), BLOCK) as file:
             at = partition.start
@@ -87,10 +94,22 @@ class GrowingFilesReader(DataSourceStreamReader):
             file.seek(at)
             nth = 0
             while at < partition.end:
-                line = file.readline()
-                nth += 1
-                yield partition.path, partition.start, nth, at, line[:-1].decode("utf-8", "replace")
-                at += len(line)
+                room = min(BATCH_BYTES, partition.end - at - 1)  # one more line begins within so many bytes
+                lines = file.readlines(room) if room else [file.readline()]
+                ends = at + np.cumsum([len(line) for line in lines])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(partition.path, len(lines)), pa.repeat(partition.start, len(lines)),
+                     pa.array(np.arange(nth + 1, nth + len(lines) + 1)), pa.array(np.append(at, ends[:-1])),
+                     pa.array([line[:-1].decode("utf-8", "replace") for line in lines], pa.string())],
+                    ["path", "block", "nth", "byte_offset", "line"])
+                nth, at = nth + len(lines), int(ends[-1])
+
+
+class BatchedFilesReader(GrowingFilesReader):
+    """Hands the lines to Spark in Arrow batches, not one by one."""
+
+    def read(self, partition: FileRange) -> Iterator[pa.RecordBatch]:
+        return self.batches(partition)
 
 
 class GrowingFiles(DataSource):
@@ -104,7 +123,7 @@ class GrowingFiles(DataSource):
         return LINES
 
     def streamReader(self, schema) -> GrowingFilesReader:
-        return GrowingFilesReader(self.options)
+        return BatchedFilesReader(self.options)
 
 
 def growing_file_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,15 @@ def test_splits_share_no_line():
         assert [row[3] for row in rows] == [sum(len(x) + 1 for x in lines[:i]) for i in range(60)]
 
 
+def test_lines_reach_spark_in_batches():
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    append(f"{root}/a.log", b"line\n" * 5000)
+    reader = tail.GrowingFiles({"path": f"file:{root}"}).streamReader(None)
+    batches = [batch for part in reader.partitions({}, reader.latestOffset()) for batch in reader.read(part)]
+    assert [batch.num_rows for batch in batches] == [5000]
+    assert batches[0].column("nth").to_pylist() == list(range(1, 5001))
+
+
 def test_equal_names_in_two_folders_are_two_files(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     append(f"{root}/x/access.log", b"one\ntwo\n")
