@@ -152,13 +152,14 @@ class PieceMemo:
     """Results of pre-tokens by string, each computed once per worker.
 
     ``resolve`` gets the keys and the strings not seen before and returns a
-    result for each. When ``MEMO_ENTRIES`` are known they become the older
+    result for each. When ``entries`` are known they become the older
     generation, whose strings stay only if they occur again. Keys only group
     pieces: strings are compared before they share a result.
     """
 
-    def __init__(self, resolve: Callable[[np.ndarray, list[str]], list], attach_space: bool):
-        self.resolve, self.attach_space = resolve, attach_space
+    def __init__(self, resolve: Callable[[np.ndarray, list[str]], list], attach_space: bool,
+                 entries: int = MEMO_ENTRIES):
+        self.resolve, self.attach_space, self.entries = resolve, attach_space, entries
         self.known: dict[str, object] = {}
         self.older: dict[str, object] = {}
 
@@ -176,15 +177,19 @@ class PieceMemo:
     def _results(self, keys: np.ndarray, strings: list[str]) -> list:
         found = list(map(self.known.get, strings))
         unknown = [i for i, x in enumerate(found) if x is None]
-        for i in unknown:
-            found[i] = self.older.get(strings[i])
-        new = [i for i in unknown if found[i] is None]
+        if not unknown:
+            return found
+        added = [strings[i] for i in unknown]
+        results = list(map(self.older.get, added))
+        new = [i for i, x in enumerate(results) if x is None]
         if new:
-            for i, result in zip(new, self.resolve(keys[new], [strings[i] for i in new])):
-                found[i] = result
-        if len(self.known) + len(unknown) > MEMO_ENTRIES:
+            for i, result in zip(new, self.resolve(keys[unknown][new], [added[i] for i in new])):
+                results[i] = result
+        for i, result in zip(unknown, results):
+            found[i] = result
+        if len(self.known) + len(unknown) > self.entries:
             self.older, self.known = self.known, {}
-        self.known.update((strings[i], found[i]) for i in unknown)
+        self.known.update(zip(added, results))
         return found
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from logmeter.llm.tokencount import byte_alphabet
 
 STORE_SCHEMA = ("shard int, position long, doc_id long, n_tokens long, "
                 "words binary, block_words array<int>, escapes binary")
+LIBRARY_MEMO_ENTRIES = 300_000  # a call of the library for each word costs more than the memory of its ids
 
 
 class LibraryEncoder:
@@ -43,15 +45,14 @@ class LibraryEncoder:
     def __init__(self, tokenizer_path: str):
         self.library = Tokenizer.from_file(tokenizer_path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.shown = dict(enumerate(byte_alphabet()))
-        self.memo = PieceMemo(self._resolve, attach_space=True)
+        self.shown = dict(enumerate(byte_alphabet())) | {0xFF: " "}  # a printable character for each byte
+        self.memo = PieceMemo(self._resolve, attach_space=True, entries=LIBRARY_MEMO_ENTRIES)
 
     def _resolve(self, _: np.ndarray, pieces: list[str]) -> list[bytes]:
-        tokenize, raw = self.library.model.tokenize, [p.encode() for p in pieces]
-        shown = b"".join(raw).decode("latin-1").translate(self.shown)  # a printable character for each byte
-        ends = [0, *accumulate(map(len, raw))]
-        tokens = [tokenize(shown[a:b]) for a, b in pairwise(ends)]
-        return slices(np.array([t.id for piece in tokens for t in piece], "<u4"), np.cumsum([*map(len, tokens)]))
+        raw = b"\xff".join(map(str.encode, pieces))  # a byte that UTF-8 never holds
+        tokens = list(map(self.library.model.tokenize, raw.decode("latin-1").translate(self.shown).split(" ")))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4")
+        return slices(ids, np.cumsum([*map(len, tokens)]))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids up to each text's end."""

@@ -98,6 +98,14 @@ def test_store_reads_back_in_id_order(spark, rows):
         start += len(ids)
 
 
+def test_recurring_words_meet_the_library_once():
+    encoder, asked = tokenstore.LibraryEncoder(tokenizer_file("byte_bpe_50k.json")), []
+    encoder.memo.resolve = lambda keys, words: asked.append(len(words)) or [b"\0\0\0\0"] * len(words)
+    for start in [*range(0, 250_000, 25_000)] * 2:
+        encoder.encode(["\n".join(f"{i}" for i in range(start, start + 25_000))])
+    assert sum(asked) == 250_001  # the numbers and the line break
+
+
 def test_columns_keep_clashing_names(spark):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([("a b", 1), (None, 2)], "text string, token_ids int")
