@@ -21,6 +21,7 @@ from ..operators import facts as FX
 from ..operators import files as FL
 from ..operators import rollups as R
 from ..operators.classify import as_rules
+from ..session import set_aside
 from ..sources.store import Store
 
 
@@ -85,12 +86,12 @@ def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) ->
              "token_rollup": R.stored_token_rollup(hourly, levels), "ip_rollup": R.stored_ip_rollup(hourly, levels)}
     try:
         for name, keys in OWNERS.items():
-            rows = fresh[name].checkpoint(eager=True)
+            rows = set_aside(fresh[name])
             for source, target in (("day", "month"), ("month", "year")):
                 others = store.rollup(name, source, labels[target]).where(
                     ~period_label(F.col("period_level"), F.col("period_start_date")).isin(labels[source]))
                 sums = R.coarsen(rows.unionByName(others), keys, source, target, placed=True).select(*rows.columns)
-                rows = rows.unionByName(sums.checkpoint(eager=True))
+                rows = rows.unionByName(set_aside(sums))
             label = period_label(F.col("period_level"), F.col("period_start_date"))
             filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
             store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled, placed=True)

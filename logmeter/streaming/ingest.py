@@ -30,11 +30,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import logformat as lf
 from ..operators import facts as FX
 from ..operators.classify import load_rules
 from ..plans import jobs
-from ..session import fresh_folder
+from ..session import fresh_folder, set_aside
 from ..sources.logs import number_split_lines
 from ..sources.store import Store
 from ..sources.tables import LOG_LINES, read_table
@@ -64,22 +63,26 @@ def text_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
                                       F.col("value").alias("line"))
 
 
-def _unseen(outcomes: DataFrame, store: Store, batch_id: int) -> DataFrame:
+def _unseen(records: DataFrame, store: Store, batch_id: int) -> DataFrame:
     """Drop lines that an earlier batch stored as a fact or a reject.
 
     A line's date follows from its text, so a stored copy lies in one of the
     batch's own dates: only those fact and reject partitions are scanned
-    (plus the rejects without a date, the malformed lines).
+    (plus the rejects without a date, the malformed lines). Only names and
+    numbers of lines are shuffled to find those that were stored.
     """
-    dates = [r[0] for r in outcomes.where(F.col("log_date").isNotNull())
+    if not (store.has("facts") or store.has("rejects")):
+        return records
+    dates = [r[0] for r in records.where(F.col("log_date").isNotNull())
              .select("log_date").distinct().collect()]
     earlier = F.col("batch_id") < batch_id
     prior_facts = (store.facts(with_batch=True).where(earlier & F.col("log_date").isin(dates))
-                   .select(*KEY).distinct())
+                   .select(*KEY))
     prior_rejects = (store.rejects(with_batch=True)
                      .where(earlier & (F.col("log_date").isin(dates) | F.col("log_date").isNull()))
-                     .select(*KEY).distinct())
-    return outcomes.join(prior_facts, KEY, "left_anti").join(prior_rejects, KEY, "left_anti")
+                     .select(*KEY))
+    seen = set_aside(records.select(*KEY).join(prior_facts.unionByName(prior_rejects), KEY, "left_semi"))
+    return records if seen.isEmpty() else set_aside(records.join(seen, KEY, "left_anti"))
 
 
 class BatchImporter:
@@ -97,16 +100,14 @@ class BatchImporter:
         tokens = read_table(spark, self.tables_dir, "tokens")
         if "_block" in batch.columns:
             batch = number_split_lines(batch)
-        outcomes = (FX.line_outcomes(batch.distinct(), rules, keep_line=True)
-                    .withColumn("log_date", F.to_date("time_local")).checkpoint(eager=True))
-        outcomes = _unseen(outcomes, store, batch_id).checkpoint(eager=True)
-        lines = outcomes.select("file_name", "line_number", "line")
+        records = set_aside(FX.distinct_records(FX.line_records(batch, rules)))
+        lines = records = _unseen(records, store, batch_id)
         packed = store.packed_lines(batch_id)
         if packed is not None:  # a replay: these lines are stored for good
-            outcomes = outcomes.join(packed, KEY, "left_anti").checkpoint(eager=True)
-        facts = FX.facts_from_outcomes(outcomes.drop("log_date"), tokens)
+            records = set_aside(records.join(packed, KEY, "left_anti"))
+        facts = FX.facts_from_records(records, tokens)
         emptied = store.replace_batch("facts", facts, batch_id, placed=True)
-        store.replace_batch("rejects", FX.rejects_from_outcomes(outcomes), batch_id, placed=True)
+        store.replace_batch("rejects", FX.rejects_from_records(records), batch_id, placed=True)
         new_facts = store.facts(with_batch=True).where(F.col("batch_id") == batch_id)
         if self.maintain_rollups:
             days = {r[0] for r in new_facts.select("log_date").distinct().collect()}.union(emptied)
@@ -121,9 +122,9 @@ def _file_stats(lines: DataFrame, new_facts: DataFrame) -> DataFrame:
     per_file = (lines.groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("lines_read"),
                      F.min("line_number").alias("first_line"),
-                     lf.line_checksum(F.min_by("line", "line_number")).alias("first_line_checksum"),
+                     F.min_by("line_checksum", "line_number").alias("first_line_checksum"),
                      F.max("line_number").alias("last_line"),
-                     lf.line_checksum(F.max_by("line", "line_number")).alias("last_read_line_checksum")))
+                     F.max_by("line_checksum", "line_number").alias("last_read_line_checksum")))
     accepted = (new_facts.groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("lines_valid"), F.min("time_local").alias("first_time"),
                      F.max("time_local").alias("last_time")))
