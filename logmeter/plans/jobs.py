@@ -110,15 +110,13 @@ def stale_days(store: Store) -> list[dt.date]:
     return sorted(r[0] for r in both.select("log_date").distinct().collect())
 
 
-def _missing_lines(outcomes: DataFrame, store: Store, dates: Column) -> DataFrame:
-    """Lines that neither facts nor rejects hold. A line's date follows from
-    its text, so a stored copy lies in the partitions that ``dates`` selects."""
-    keys = ["file_name", "line_number", "line_checksum"]
+def _stored_lines(store: Store, dates: Column) -> DataFrame:
+    """The lines that facts and rejects hold. A line's date follows from its
+    text, so a stored copy lies in the partitions that ``dates`` selects."""
+    keys = ["file_name", "line_number", "line_checksum", "log_date"]
     rejects = store.rejects().withColumn("line_checksum", lf.line_checksum(F.col("line")))
-    stored = store.facts().where(dates).select(*keys).unionByName(
+    return store.facts().where(dates).select(*keys).unionByName(
         rejects.where(dates | F.col("log_date").isNull()).select(*keys))
-    lines = outcomes.withColumn("line_checksum", lf.line_checksum(F.col("line")))
-    return lines.join(stored, keys, "left_anti").drop("line_checksum")
 
 
 def _import_missing(log_lines: DataFrame, services, tokens: DataFrame, endpoints: DataFrame, store: Store,
@@ -133,14 +131,14 @@ def _import_missing(log_lines: DataFrame, services, tokens: DataFrame, endpoints
     also finds dates and files that fall behind without a note. Returns the
     dates whose rollups were refreshed.
     """
-    outcomes = FX.line_outcomes(log_lines, services, keep_line=True).withColumn("log_date", F.to_date("time_local"))
+    records = FX.line_records(log_lines, services)
     if dates is not None:
-        outcomes = outcomes.where(dates | (F.col("outcome") == "malformed"))
-    missing = _missing_lines(outcomes, store, F.lit(True) if dates is None else dates).checkpoint(eager=True)
+        records = records.where(dates | (F.col("outcome") == "malformed"))
+    missing = set_aside(FX.missing_records(records, _stored_lines(store, F.lit(True) if dates is None else dates)))
     accepted_on = F.when(F.col("outcome") == "accepted", F.col("log_date")).alias("log_date")
     store.note_pending(missing.select(accepted_on, "file_name").distinct())
-    store.append("facts", FX.facts_from_outcomes(missing.drop("log_date"), tokens), placed=True)
-    store.append("rejects", FX.rejects_from_outcomes(missing.drop("log_date")), placed=True)
+    store.append("facts", FX.facts_from_records(missing, tokens), placed=True)
+    store.append("rejects", FX.rejects_from_records(missing), placed=True)
     pending = store.pending().checkpoint(eager=True)
     days = {r[0] for r in pending.select("log_date").distinct().collect()} - {None}
     if check_all:

@@ -1,7 +1,26 @@
 """Looking up incoming log lines in a store, and placing them by date."""
 
+import datetime as dt
+
+from logmeter.operators import facts as FX
 from logmeter.session import set_aside
 
+DAY = dt.date(2024, 3, 1)
+
+
+def test_one_shuffle_finds_missing_lines_and_places_them_by_date(spark):
+    # Made up for the test: two copies of one line, a stored line, a stored malformed one without a date, a changed text.
+    rows = [("a", 1, "x", DAY, "accepted"), ("a", 1, "x", DAY, "accepted"), ("a", 2, "y", DAY, "accepted"),
+            ("b", 1, "z", None, "malformed"), ("b", 2, "z", None, "malformed"), ("a", 3, "new", DAY, "status")]
+    records = spark.createDataFrame(rows, "file_name string, line_number long, line_checksum string, log_date date, outcome string")
+    stored = spark.createDataFrame([("a", 2, "y", DAY), ("b", 1, "z", None), ("a", 3, "old", DAY), ("c", 1, "x", DAY)],
+                                   records.drop("outcome").schema)
+    missing = FX.missing_records(records, stored)
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert sorted((r.file_name, r.line_number, r.outcome) for r in missing.collect()) == [
+        ("a", 1, "accepted"), ("a", 3, "status"), ("b", 2, "malformed")]
+
 
 def test_rows_set_aside_outlive_their_source(spark, tmp_path):
     path = str(tmp_path / "numbers")
