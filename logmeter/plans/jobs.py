@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +28,14 @@ def build_rollups(store: Store, facts: DataFrame, endpoints: DataFrame, levels=L
                   replace_periods: bool = False) -> None:
     """Write the address, endpoint and token rollups of ``facts``.
 
-    The hourly base is computed once and kept (memory, then disk) for the
-    three rollups; it is far smaller than the facts, and a lost block is
-    recomputed from its lineage.
+    The hourly base is computed once and set aside for the three rollups; it
+    is far smaller than the facts. Read from files and not from a cache, its
+    shuffles are shared by all levels of a rollup.
     """
-    hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write_rollup("ip_rollup", R.stored_ip_rollup(hourly, levels), replace_periods, placed=True)
-        store.write_rollup("endpoint_rollup", R.stored_endpoint_rollup(hourly, endpoints, levels), replace_periods, placed=True)
-        store.write_rollup("token_rollup", R.stored_token_rollup(hourly, levels), replace_periods, placed=True)
-    finally:
-        hourly.unpersist()
+    hourly = set_aside(R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)))
+    store.write_rollup("ip_rollup", R.stored_ip_rollup(hourly, levels), replace_periods, placed=True)
+    store.write_rollup("endpoint_rollup", R.stored_endpoint_rollup(hourly, endpoints, levels), replace_periods, placed=True)
+    store.write_rollup("token_rollup", R.stored_token_rollup(hourly, levels), replace_periods, placed=True)
 
 
 def bulk_import(log_lines: DataFrame, services: DataFrame, tokens: DataFrame,
@@ -80,23 +76,20 @@ def refresh_days(store: Store, days: Iterable[dt.date], endpoints: DataFrame) ->
     labels = {level: sorted({d.strftime(text) for d in days}) for level, text in LABELS.items()}
     touched = {("hour", day) for day in labels["day"]} | {(level, p) for level in labels for p in labels[level]}
     facts = store.facts().where(F.col("log_date").isin(days))
-    hourly = R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    hourly = set_aside(R.hourly_usage(facts.select(*FX.MEASURE_COLUMNS)))
     levels = ("hour", "day")
     fresh = {"endpoint_rollup": R.stored_endpoint_rollup(hourly, endpoints, levels),
              "token_rollup": R.stored_token_rollup(hourly, levels), "ip_rollup": R.stored_ip_rollup(hourly, levels)}
-    try:
-        for name, keys in OWNERS.items():
-            rows = set_aside(fresh[name])
-            for source, target in (("day", "month"), ("month", "year")):
-                others = store.rollup(name, source, labels[target]).where(
-                    ~period_label(F.col("period_level"), F.col("period_start_date")).isin(labels[source]))
-                sums = R.coarsen(rows.unionByName(others), keys, source, target, placed=True).select(*rows.columns)
-                rows = rows.unionByName(set_aside(sums))
-            label = period_label(F.col("period_level"), F.col("period_start_date"))
-            filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
-            store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled, placed=True)
-    finally:
-        hourly.unpersist()
+    for name, keys in OWNERS.items():
+        rows = set_aside(fresh[name])
+        for source, target in (("day", "month"), ("month", "year")):
+            others = store.rollup(name, source, labels[target]).where(
+                ~period_label(F.col("period_level"), F.col("period_start_date")).isin(labels[source]))
+            sums = R.coarsen(rows.unionByName(others), keys, source, target, placed=True).select(*rows.columns)
+            rows = rows.unionByName(set_aside(sums))
+        label = period_label(F.col("period_level"), F.col("period_start_date"))
+        filled = {tuple(r) for r in rows.select("period_level", label).distinct().collect()}
+        store.write_rollup(name, rows, replace_periods=True, emptied=touched - filled, placed=True)
 
 
 def stale_days(store: Store) -> list[dt.date]:

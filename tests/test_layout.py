@@ -8,6 +8,7 @@ from logmeter.operators import facts as FX
 from logmeter.operators import quality as Q
 from logmeter.operators import reports as RP
 from logmeter.operators import rollups as R
+from logmeter.plans import jobs
 from logmeter.sources.tables import SCHEMAS
 
 HOURLY = "hour_start timestamp_ntz, ip string, service_id long, token_id long, cnt_requests long, cnt_units long, cnt_body_bytes_sent long"
@@ -48,6 +49,34 @@ def test_accepted_lines_of_a_date_and_file_lie_together(spark):
     assert [(r.places, r.lines) for r in places.collect()] == [(1, 30)] * 3
 
 
+def test_all_levels_of_a_stored_rollup_share_a_shuffle(spark):
+    plans = {}
+
+    class Plans:
+        def write_rollup(self, name, rows, *_, **__):
+            rows.collect()
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+    rows = [("f", i, dt.datetime(2024, 1, 1 + i % 5, i % 7), f"10.0.0.{i % 4}", i % 3, i, 2 * i, i % 2 or None, dt.date(2024, 1, 1 + i % 5)) for i in range(60)]
+    facts = spark.createDataFrame(rows, "file_name string, line_number long, time_local timestamp_ntz, remote_addr string, service_id long, "
+                                        "unit long, body_bytes_sent long, token_id long, log_date date")
+    jobs.build_rollups(Plans(), facts, spark.createDataFrame([], SCHEMAS["endpoints"]))
+    assert "ReusedExchange" in plans["ip_rollup"] and "ReusedExchange" in plans["token_rollup"]
+
+
+def test_checksums_of_lines_are_not_shuffled_for_the_manifest(spark):
+    lines = spark.createDataFrame([(f"f{i % 3}", i, f"line {i}") for i in range(30)] * 2, "file_name string, line_number long, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files = FX.file_fingerprints(lines)
+        plan = files._jdf.queryExecution().executedPlan().toString()
+        assert [r.lines for r in files.collect()] == [10] * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [file_name" in plan
+
+
 def test_dashboard_zeros_are_not_shuffled(spark, capsys):
     rollup = R.endpoint_rollup_from_credits(spark.createDataFrame(
         [(dt.datetime(2024, 2, 3, 5), 1, 2, 4, 4, 9), (dt.datetime(2024, 2, 3, 6), 1, 2, 3, 4, 9)],
