@@ -100,7 +100,7 @@ class BatchImporter:
         tokens = read_table(spark, self.tables_dir, "tokens")
         if "_block" in batch.columns:
             batch = number_split_lines(batch)
-        records = set_aside(FX.distinct_records(FX.line_records(batch, rules)))
+        records = set_aside(FX.distinct_records(set_aside(FX.line_records(batch, rules))))
         lines = records = _unseen(records, store, batch_id)
         packed = store.packed_lines(batch_id)
         if packed is not None:  # a replay: these lines are stored for good

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from logmeter.operators import facts as FX
 from logmeter.session import set_aside
 
@@ -22,6 +24,23 @@ def test_one_shuffle_finds_missing_lines_and_places_them_by_date(spark):
         ("a", 1, "accepted"), ("a", 3, "status"), ("b", 2, "malformed")]
 
 
+def test_a_date_has_as_few_places_as_its_lines_need(spark, monkeypatch):
+    monkeypatch.setattr(FX, "LINES_AT_A_PLACE", 100)
+    # Made up for the test: 40 files with a quiet day, a busy one and lines without a date, each line twice.
+    days = [DAY] + [dt.date(2024, 3, 2)] * 5 + [None]
+    rows = [(f"f{i % 40}", i, f"{i:032x}", days[i % 7]) for i in range(280)] * 2
+    records = spark.createDataFrame(rows, "file_name string, line_number long, line_checksum string, log_date date")
+    kept = FX.distinct_records(records)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, records.distinct().collect()))
+    places = kept.withColumn("_at", F.spark_partition_id()).groupBy("log_date").agg(F.count_distinct("_at").alias("n"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.log_date: r.n for r in places.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found[DAY] == found[None] == 1 and 1 < found[dt.date(2024, 3, 2)] <= 4
+
+
 def test_rows_set_aside_outlive_their_source(spark, tmp_path):
     path = str(tmp_path / "numbers")
     spark.range(5).write.parquet(path)
